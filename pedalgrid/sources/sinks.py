@@ -1,0 +1,30 @@
+"""Writers: Parquet tables, headed CSV tables and small report files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Writes Parquet, replacing whatever was at ``path``."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Writes a headed CSV table (a folder of parts), replacing ``path``."""
+    w = df.write.mode("overwrite").option("header", True)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.csv(path)
+
+
+def write_report_csv(df: DataFrame, path: str) -> None:
+    """Writes a small report (statistics, metrics) as one headed CSV file.
+
+    Only for outputs whose size is fixed by their definition, such as eight
+    statistic rows or five rows per district.
+    """
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
