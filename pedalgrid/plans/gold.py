@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.config import CYCLISTS, END_DATE, GOLD_COLUMNS, START_DATE
 from pedalgrid.operators.daily import as_date, build_daily
-from pedalgrid.operators.spatial import site_cell_map
+from pedalgrid.operators.spatial import nearest_pixel, site_cell_map
 from pedalgrid.operators.weather_join import attach_pixel, join_weather
 from pedalgrid.session import work_folder
 from pedalgrid.sources.counters import checked_manifest
@@ -186,3 +186,15 @@ NEAREST_PIXEL_ALL_TIES_SQL = (
 SELECT site_id, pixel_id, distance_m FROM site_cell_distances s
 WHERE distance_m = (SELECT min(distance_m) FROM site_cell_distances t WHERE t.site_id = s.site_id)"""
 )
+
+
+def nearest_pixel_query(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest grid cell of every located site, lowest id on ties."""
+    t = CounterTables(spark, root)
+    return nearest_pixel(t.sites, t.pixels)
+
+
+def nearest_pixel_all_ties_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every grid cell at the least distance of each located site."""
+    t = CounterTables(spark, root)
+    return nearest_pixel(t.sites, t.pixels, ties="all").select("site_id", "pixel_id", "distance_m")
