@@ -22,13 +22,15 @@ DEFAULT_CELL_M = 5000.0
 # A candidate is accepted only when clearly inside the searched block.
 _SAFETY = 0.999
 
-_NEIGHBOURS = F.array(
-    *[
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-        for dx in (-1, 0, 1)
-        for dy in (-1, 0, 1)
-    ]
-)
+def _neighbours():
+    """The 3 x 3 cell offsets around a cell."""
+    return F.array(
+        *[
+            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+            for dx in (-1, 0, 1)
+            for dy in (-1, 0, 1)
+        ]
+    )
 
 
 def located_sites(sites: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def _candidates(pending: DataFrame, pixels_xy: DataFrame, c: float) -> DataFrame
     )
     probes = pending.select(
         "site_id", "x", "y", F.floor(F.col("x") / c).alias("sx"),
-        F.floor(F.col("y") / c).alias("sy"), F.explode(_NEIGHBOURS).alias("n"),
+        F.floor(F.col("y") / c).alias("sy"), F.explode(_neighbours()).alias("n"),
     ).select(
         "site_id", "x", "y",
         (F.col("sx") + F.col("n.dx")).alias("cx"),
@@ -101,8 +103,8 @@ def nearest_pixel(
     """
     if ties not in ("first", "all"):
         raise ValueError("ties must be 'first' or 'all'")
-    sites_xy = cut_lineage(located_sites(sites))
-    pixels_xy = cut_lineage(projected_pixels(pixels))
+    sites_xy = located_sites(sites)
+    pixels_xy = projected_pixels(pixels)
     ext = (
         sites_xy.select(F.col("x").alias("a"), F.col("y").alias("b"))
         .unionByName(pixels_xy.select(F.col("px").alias("a"), F.col("py").alias("b")))

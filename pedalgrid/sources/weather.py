@@ -85,13 +85,15 @@ def read_pixels_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_by_header(spark, path, ";", "PIXEL_ID", types)
 
 
-SITE_FROM_FILE = F.regexp_extract(F.col("source_file"), r"_(\d+)\.csv$", 1).cast("long")
+def site_from_file():
+    """The integer after the last underscore of the file name stem."""
+    return F.regexp_extract(F.col("source_file"), r"_(\d+)\.csv$", 1).cast("long")
 
 
 def all_site_weather(site_weather: DataFrame) -> DataFrame:
     """Every hourly row, with the site id taken from the file name."""
     return site_weather.select(
-        SITE_FROM_FILE.alias("site_id"), "time", *schemas.SITE_WEATHER_MEASURES
+        site_from_file().alias("site_id"), "time", *schemas.SITE_WEATHER_MEASURES
     )
 
 
