@@ -92,11 +92,17 @@ class DailyStore:
         if months:
             _overwrite_partitions(partial, self.partials_path, [MONTH, "source_file"])
             self._refresh(months)
+        self.record(files, batch_id)
+        return months
+
+    def record(self, files: list[str], batch_id: int | None = None) -> None:
+        """Appends files to the ledger of merged files."""
+        if not files:
+            return
         ledger = self.spark.createDataFrame(
             [(f, batch_id) for f in files], "source_file string, batch_id long"
         )
         ledger.write.mode("append").parquet(self.ledger_path)
-        return months
 
     def _refresh(self, months: list[str]) -> None:
         parts = self.spark.read.parquet(self.partials_path).where(F.col(MONTH).isin(months))
@@ -122,10 +128,16 @@ def upsert_files(readings: DataFrame, store: DailyStore, files: list[str] | None
     if files is None:
         files = [r[0] for r in readings.select("source_file").distinct().collect()]
     done = store.merged_files()
-    merged = []
-    for i, f in enumerate(sorted(files)):
-        if f in done:
-            continue
-        store.merge(readings.where(F.col("source_file") == F.lit(f)), i)
-        merged.append(f)
-    return merged
+    # One aggregation finds the files holding any reading the store keeps;
+    # the others change no total, so they are only entered in the ledger.
+    useful = {
+        r[0]
+        for r in readings_in_range(readings, store.start, store.end, store.kind)
+        .select("source_file").distinct().collect()
+    }
+    todo = [f for f in sorted(files) if f not in done]
+    store.record([f for f in todo if f not in useful])
+    for i, f in enumerate(todo):
+        if f in useful:
+            store.merge(readings.where(F.col("source_file") == F.lit(f)), i)
+    return todo
