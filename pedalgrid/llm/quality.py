@@ -18,7 +18,10 @@ SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 WINDOW_WORDS = 3
 EM_ROUNDS = 100
-FIRST_ACCURACY = 0.8
+# Rates of bad, no and good votes expected on bad and on good text, which count
+# like this share of all texts.
+EXPECTED_VOTES = np.array([[1 / 3, 1 / 3, 1 / 3], [0.01, 0.29, 0.7]])
+EXPECTATION_SHARE = 0.05
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower", "n_marks")
 
 
@@ -59,66 +62,67 @@ def measure_text(text: str | None) -> tuple[int, ...]:
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes for good text up to ``good``, for bad text from ``bad`` on, and abstains between."""
+    """Votes for bad text from ``bad`` on, for good text up to ``good``, and abstains elsewhere."""
 
     name: str
     value: Column
-    good: float
-    bad: float
+    bad: float = float("inf")
+    good: float = float("-inf")
 
     def vote(self) -> Column:
-        value = F.coalesce(self.value, F.lit((self.good + self.bad) / 2))
-        return F.when(value <= self.good, 1).when(value >= self.bad, -1).otherwise(0)
+        return F.when(self.value >= self.bad, -1).when(self.value <= self.good, 1).otherwise(0)
 
 
-def _share(part: str | Column, whole: str) -> Column:
-    part = F.col(part) if isinstance(part, str) else part
-    return F.when(F.col(whole) > 0, part / F.col(whole))
+def _share(part: str, *whole: str) -> Column:
+    """A ratio of two measures, 0 where there is nothing to divide by."""
+    total = sum(F.col(name) for name in whole)
+    return F.when(total > 0, F.col(part) / total).otherwise(0.0)
 
 
 def default_rules() -> list[Rule]:
-    """Rules whose thresholds leave room for ordinary prose in any language."""
-    word_length = _share("word_chars", "n_words")
+    """One rule for each kind of defect, and one that recognises text without any trace of them."""
+    symbols, repeats = _share("n_symbols", "n_words"), _share("n_repeat_words", "n_words")
+    lines, marks = _share("n_dup_lines", "n_lines"), _share("n_marks", "n_words")
+    capitals = _share("n_upper", "n_upper", "n_lower")
     return [
-        Rule("symbols per word", _share("n_symbols", "n_words"), 0.02, 0.1),
-        Rule("repeated windows", _share("n_repeat_words", "n_words"), 0.1, 0.4),
-        Rule("repeated lines", _share("n_dup_lines", "n_lines"), 0.1, 0.3),
-        Rule("capitals", F.when(F.col("n_upper") + F.col("n_lower") > 0, F.col("n_upper") / (F.col("n_upper") + F.col("n_lower"))), 0.15, 0.5),
-        Rule("exclamations", _share("n_marks", "n_words"), 0.05, 0.3),
-        Rule("word length", F.abs(word_length - 6.5), 3.0, 6.0),
-        Rule("short text", -F.col("n_words").cast("double"), -100, -20),
+        Rule("symbols per word", symbols, bad=0.1),
+        Rule("repeated windows", repeats, bad=0.3),
+        Rule("repeated lines", lines, bad=0.5),
+        Rule("capitals", capitals, bad=0.5),
+        Rule("exclamations", marks, bad=0.3),
+        Rule("word length", F.abs(_share("word_chars", "n_words") - 6.5), bad=6.0),
+        Rule("plain prose", F.greatest(symbols / 0.02, repeats / 0.1, lines / 0.1, capitals / 0.15, marks / 0.05), good=1.0),
     ]
 
 
-def rule_accuracies(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """The accuracy of each rule and the share of good texts, by expectation-maximisation.
+def vote_weights(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """What each vote says about quality, learnt by expectation-maximisation.
 
-    ``patterns`` has a row of votes (1, -1, 0: abstains) for each combination
-    found and ``counts`` how many texts have it.  One made-up right and wrong
-    vote of each kind keeps accuracies inside 0 and 1.
+    ``patterns`` has a row of votes (-1, 0, 1) for each combination found and
+    ``counts`` how many texts have it.  Returns the log odds of good text for
+    each rule and vote, and those before any vote.  A rule has an accuracy of
+    its own on good and on bad text, as a rule for one kind of junk rightly
+    finds nothing in other kinds.  It starts from texts without a bad vote
+    being good.  ``EXPECTED_VOTES`` keep good and bad from changing places.
     """
-    accuracy, good = np.full(patterns.shape[1], FIRST_ACCURACY), 0.5
-    voted = (patterns != 0) * counts[:, None]
+    expected = EXPECTED_VOTES[:, None, :] * EXPECTATION_SHARE * counts.sum()
+    cast = patterns[:, :, None] == np.array([-1, 0, 1])
+    quality = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
     for _ in range(EM_ROUNDS):
-        quality = posterior(patterns, accuracy, good)
-        right = np.where(patterns > 0, quality[:, None], 1 - quality[:, None]) * voted
-        # A rule is never trusted less than a coin, which keeps good and bad from changing places.
-        accuracy = np.clip((right.sum(0) + 1) / (voted.sum(0) + 2), 0.5, 0.999)
-        good = (quality @ counts + 1) / (counts.sum() + 2)
-    return accuracy, good
-
-
-def posterior(patterns: np.ndarray, accuracy: np.ndarray, good: float) -> np.ndarray:
-    """The probability of good quality for each row of votes."""
-    odds = np.log(good / (1 - good)) + patterns @ np.log(accuracy / (1 - accuracy))
-    return 1 / (1 + np.exp(-odds))
+        texts = np.stack([1 - quality, quality]) * counts
+        rates = np.einsum("qp,prv->qrv", texts, cast) + expected
+        rates /= rates.sum(axis=2, keepdims=True)
+        weights = np.log(rates[1] / rates[0])
+        prior = float(np.log((texts[1].sum() + 1) / (texts[0].sum() + 1)))
+        quality = 1 / (1 + np.exp(-prior - np.einsum("prv,rv->p", cast, weights)))
+    return weights, prior
 
 
 def quality_scores(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """``doc_id``, the measures of its text and ``quality``, the probability of good text.
 
     Every rule votes or abstains on every document; accuracies are estimated
-    from how the rules agree over all documents, without labels.  Only the
+    from the votes on all documents, without labels.  Only the
     counts of vote combinations reach the driver, at most 3 to the number of
     rules.  Only ``doc_id`` and ``text`` are read.  Null ids and repeated rows
     are scored like any other; a text without words gets the votes its zero
@@ -135,10 +139,10 @@ def quality_scores(docs: DataFrame, rules: list[Rule] | None = None) -> DataFram
     found = voted.groupBy("votes").count().collect()
     if not found:
         return voted.select("doc_id", *MEASURES, F.lit(0.0).alias("quality"))
-    accuracy, good = rule_accuracies(np.array([r.votes for r in found]), np.array([r["count"] for r in found]))
-    odds = F.lit(float(np.log(good / (1 - good))))
-    for i, a in enumerate(accuracy):
-        odds = odds + F.col("votes")[i] * float(np.log(a / (1 - a)))
+    weights, prior = vote_weights(np.array([r.votes for r in found]), np.array([r["count"] for r in found]))
+    odds = F.lit(prior)
+    for i, rule_weights in enumerate(weights.tolist()):
+        odds = odds + F.array(*map(F.lit, rule_weights))[F.col("votes")[i] + 1]
     return voted.select("doc_id", *MEASURES, (1 / (1 + F.exp(-odds))).alias("quality"))
 
 
