@@ -132,7 +132,9 @@ def contaminated_documents(
         .agg(F.collect_set(F.struct("n", "start")).alias("windows"))
     )
     windows = stored(windows, "window_places")
-    texts = docs.join(windows.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # The ids alone are small enough to be broadcast far longer than the windows.
+    found = stored(windows.select("doc_id"), "documents_with_windows")
+    texts = docs.join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     cut = (
         texts.select("doc_id", _words().alias("words")).select("doc_id", _shingles().alias("all"))
         .join(windows, "doc_id")
