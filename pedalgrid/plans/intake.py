@@ -16,7 +16,7 @@ from pedalgrid.operators.stats import approx_describe, describe
 from pedalgrid.plans.gold import GOLD_CTES, gold_query
 from pedalgrid.session import work_folder
 from pedalgrid.sources import counters
-from pedalgrid.sources.sinks import write_csv, write_report_csv
+from pedalgrid.sources.sinks import read_back_csv, write_csv, write_report_csv
 from pedalgrid.sources.tables import CounterTables
 from pedalgrid.sources.weather import all_site_weather, climate_in_range, read_climate_range, site_weather_for
 
@@ -34,8 +34,7 @@ def consolidate_counts(spark: SparkSession, root: str, first_month: str = "2024-
     """Writes the consolidated readings of the month range; returns them."""
     t = CounterTables(spark, root)
     path = work_folder(spark, "consolidated")
-    counters.write_consolidated(t.readings, path, first_month, last_month)
-    return counters.consolidate_counts(t.readings, first_month, last_month)
+    return counters.write_consolidated(t.readings, path, first_month, last_month)
 
 
 def counts_for_year(spark: SparkSession, root: str, year: int | None = 2024) -> DataFrame:
@@ -60,8 +59,9 @@ def enrich_count_history(spark: SparkSession, root: str) -> DataFrame:
     """Writes the enriched history as one headed CSV table; returns it."""
     t = CounterTables(spark, root)
     history = count_history(t)
-    write_csv(history, work_folder(spark, "count-history"))
-    return history
+    path = work_folder(spark, "count-history")
+    write_csv(history, path)
+    return read_back_csv(history, path)
 
 
 def read_climate(spark: SparkSession, root: str, start="2024-01-01", end="2025-12-31") -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Blanks at the edges of a value are part of it; Spark's default strips them.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Writes Parquet, replacing whatever was at ``path``."""
@@ -15,7 +18,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Writes a headed CSV table (a folder of parts), replacing ``path``."""
-    w = df.write.mode("overwrite").option("header", True)
+    w = df.write.mode("overwrite").options(**CSV_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -27,4 +30,9 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     Only for outputs whose size is fixed by their definition, such as eight
     statistic rows or five rows per district.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_back_csv(df: DataFrame, path: str) -> DataFrame:
+    """The CSV table that ``write_csv`` made of ``df``, with its columns and types."""
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path).select(*df.columns)
