@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pedalgrid.config import END_DATE, MEASURES, START_DATE
 from pedalgrid.operators.daily import as_date
@@ -60,7 +61,7 @@ def _read_by_header(spark: SparkSession, path: str, sep: str, marker: str, types
     for header, files in sorted(_header_groups(spark, path, sep, marker).items()):
         names = [h.strip().strip('"') for h in header.split(sep)]
         df = spark.read.option("header", True).option("sep", sep).csv(sorted(files))
-        df = df.toDF(*names)
+        df = df.select("*", F.col("_metadata.file_name").alias("file_name")).toDF(*names, "source_file")
         frames.append(
             df.select(*[F.col(n).cast(t).alias(n) if n in df.columns else F.lit(None).cast(t).alias(n)
                         for n, t in types.items()])
@@ -113,8 +114,4 @@ def read_site_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     taken from it as for the landed table.
     """
     types = {f.name: f.dataType for f in schemas.SITE_WEATHER_CSV.fields}
-    df = spark.read.option("header", True).csv(path)
-    return df.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        *[F.col(n).cast(t).alias(n) for n, t in types.items()],
-    )
+    return _read_by_header(spark, path, ",", "time", {"source_file": StringType()} | types)

@@ -10,7 +10,8 @@ import pytest
 from pedalgrid.plans import intake as I
 from pedalgrid.plans import models as M
 from pedalgrid.sources import counters
-from pedalgrid.sources.weather import read_climate_csv
+from pedalgrid.sources.tables import CounterTables
+from pedalgrid.sources.weather import all_site_weather, read_climate_csv, read_site_weather_csv
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -79,7 +80,6 @@ def test_manifest_reports_missing_month_and_fails_when_none(spark, scratch):
 
 
 def test_consolidated_table_rerun_is_identical(spark, data_dir, scratch):
-    from pedalgrid.sources.tables import CounterTables
 
     readings = CounterTables(spark, f"{data_dir}/sf0.001").readings
     first = counters.write_consolidated(readings, scratch, "2024-01", "2024-06").count()
@@ -102,3 +102,25 @@ def test_climate_files_with_reordered_headers_align_by_name(spark, scratch):
 def test_missing_site_weather_file_is_an_error(spark, data_dir):
     with pytest.raises(ValueError):
         I.site_weather_one(spark, f"{data_dir}/sf0.001", site_id=123)
+
+
+def test_stored_history_and_consolidated_table_keep_every_value(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    readings = CounterTables(spark, root).readings
+    stored = I.consolidate_counts(spark, root)
+    source = counters.consolidate_counts(readings, "2024-01", "2025-12")
+    assert stored.where("type = 'FIETSERS '").count() > 0
+    assert stored.exceptAll(source).count() == source.exceptAll(stored).count() == 0
+    stored, source = I.enrich_count_history(spark, root), I.count_history(CounterTables(spark, root))
+    assert stored.exceptAll(source).count() == source.exceptAll(stored).count() == 0
+
+
+def test_site_weather_files_with_reordered_headers_align_by_name(spark, scratch):
+    os.makedirs(f"{scratch}/w")
+    rest = "precipitation,wind_speed_10m"
+    with open(f"{scratch}/w/weather_site_1.csv", "w") as f:
+        f.write(f"time,temperature_2m,relative_humidity_2m,{rest}\n2024-01-01T00:00,5.5,80,0,1\n")
+    with open(f"{scratch}/w/weather_site_2.csv", "w") as f:
+        f.write(f"time,relative_humidity_2m,temperature_2m,{rest}\n2024-01-01T00:00,81,6.5,0,1\n")
+    rows = all_site_weather(read_site_weather_csv(spark, f"{scratch}/w")).orderBy("site_id").collect()
+    assert [(r.site_id, r.temperature_2m, r.relative_humidity_2m) for r in rows] == [(1, 5.5, 80.0), (2, 6.5, 81.0)]
