@@ -1,9 +1,10 @@
 """A daily (and optionally gold) table kept current file by file.
 
 Each monthly file contributes *partial* daily sums, stored under
-``partials/`` partitioned by the day's month and the file name.  Merging a
-file overwrites exactly its own partitions there, so merging it again
-changes nothing.  The months a file touched are then recomputed from all
+``partials/`` partitioned by the day's month, the file name and the part of
+the file that a batch brought.  Merging a part overwrites exactly its own
+partitions there, so merging it again changes nothing and the other parts of
+the file stay.  The months a file touched are then recomputed from all
 partials of those months and overwritten in ``daily/`` (and ``gold/``),
 again partition by partition.  A ledger records merged files so a rerun
 skips them; because every write replaces whole partitions, a stop between
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,16 @@ from pedalgrid.sources.weather import climate_in_range
 log = logging.getLogger(__name__)
 
 MONTH = "year_month"
+PART = "file_part"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 
@@ -80,17 +85,23 @@ class DailyStore:
         return {r[0] for r in self.spark.read.parquet(self.ledger_path).select("source_file").distinct().collect()}
 
     def merge(self, readings: DataFrame, batch_id: int | None = None) -> list[str]:
-        """Merges a batch of readings (one or more whole files); returns the
-        months it touched."""
+        """Merges a batch of readings; returns the months it touched.
+
+        Without ``batch_id`` the batch holds whole files.  With one it may hold
+        parts of files, and merging the same batch again replaces those parts.
+        """
         rows = readings_in_range(readings, self.start, self.end, self.kind)
         partial = rows.groupBy("source_file", "site_id", "direction", F.to_date("from").alias("date")).agg(
             F.coalesce(F.sum(nan_to_null(F.col("amount"))), F.lit(0.0)).alias("amount")
-        ).withColumn(MONTH, F.date_format("date", "yyyy-MM"))
+        ).withColumns({
+            MONTH: F.date_format("date", "yyyy-MM"),
+            PART: F.lit("whole" if batch_id is None else f"batch-{batch_id}"),
+        })
         partial = cut_lineage(partial)
         files = [r[0] for r in readings.select("source_file").distinct().collect()]
         months = sorted(r[0] for r in partial.select(MONTH).distinct().collect())
         if months:
-            _overwrite_partitions(partial, self.partials_path, [MONTH, "source_file"])
+            _overwrite_partitions(partial, self.partials_path, [MONTH, "source_file", PART])
             self._refresh(months)
         self.record(files, batch_id)
         return months
@@ -137,7 +148,7 @@ def upsert_files(readings: DataFrame, store: DailyStore, files: list[str] | None
     }
     todo = [f for f in sorted(files) if f not in done]
     store.record([f for f in todo if f not in useful])
-    for i, f in enumerate(todo):
+    for f in todo:
         if f in useful:
-            store.merge(readings.where(F.col("source_file") == F.lit(f)), i)
+            store.merge(readings.where(F.col("source_file") == F.lit(f)))
     return todo

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pedalgrid.operators.daily import build_daily
 from pedalgrid.plans import gold
 from pedalgrid.sources.tables import CounterTables
 from pedalgrid.streaming.store import DailyStore, upsert_files
@@ -39,9 +40,21 @@ def test_stream_of_monthly_files_equals_batch(spark, data_dir, scratch):
         os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
     store = DailyStore(spark, f"{scratch}/store", t.sites, t.directions)
     run_stream(spark, f"{landing}/*/*.parquet", store, f"{scratch}/checkpoint")
-    from pedalgrid.operators.daily import build_daily
     want = normalised(build_daily(months, t.sites, t.directions).collect())
     assert normalised(store.daily().collect()) == want
     # a restart finds nothing new and leaves the table as it is
     run_stream(spark, f"{landing}/*/*.parquet", store, f"{scratch}/checkpoint")
     assert normalised(store.daily().collect()) == want
+
+
+def test_file_in_two_batches_keeps_both_and_replay_changes_nothing(spark, data_dir, scratch):
+    t = CounterTables(spark, f"{data_dir}/sf0.001")
+    month = t.readings.where("source_file = 'data-2024-06.csv'")
+    first_half = F.pmod(F.hash("site_id", "direction", "from"), F.lit(2)) == 0
+    store = DailyStore(spark, f"{scratch}/store", t.sites, t.directions)
+    store.merge(month.where(first_half), 0)
+    store.merge(month.where(~F.coalesce(first_half, F.lit(False))), 1)
+    want = normalised(build_daily(month, t.sites, t.directions).collect())
+    assert normalised(store.daily().collect()) == want
+    store.merge(month.where(first_half), 0)
+    assert normalised(store.daily().collect()) == want
