@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pedalgrid.config import CYCLISTS, DAILY_COLUMNS, END_DATE, SITE_COLUMNS, START_DATE
 from pedalgrid.functions.numeric import nan_to_null
-from pedalgrid.session import bounded_broadcast
 
 
 def ntz(moment: _dt.datetime | _dt.date) -> Column:
@@ -67,13 +66,13 @@ def daily_counts(readings: DataFrame) -> DataFrame:
 def join_directions(df: DataFrame, directions: DataFrame) -> DataFrame:
     """Left join adding ``direction_name`` on (site_id, direction)."""
     d = directions.select("site_id", "direction", "direction_name")
-    return df.join(bounded_broadcast(d), ["site_id", "direction"], "left")
+    return df.join(d, ["site_id", "direction"], "left")
 
 
 def join_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Left join adding the ten registry columns on site_id."""
     s = sites.select("site_id", *SITE_COLUMNS)
-    return df.join(bounded_broadcast(s), "site_id", "left")
+    return df.join(s, "site_id", "left")
 
 
 def build_daily(

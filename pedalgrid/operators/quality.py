@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pedalgrid.config import CYCLISTS
 from pedalgrid.functions.calendar import month_of_file
-from pedalgrid.session import bounded_broadcast
 from pedalgrid.sources.counters import COUNTER_COLUMNS
 
 
@@ -22,7 +21,7 @@ def reading_quality(readings: DataFrame, sites: DataFrame, kind: str = CYCLISTS)
     """
     distinct_rows = readings.groupBy("source_file", *COUNTER_COLUMNS).agg(F.count("*").alias("m"))
     known = sites.select("site_id", F.lit(True).alias("_known")).distinct()
-    rows = distinct_rows.join(bounded_broadcast(known), "site_id", "left")
+    rows = distinct_rows.join(known, "site_id", "left")
     amount = F.col("amount")
 
     def weighted(cond):

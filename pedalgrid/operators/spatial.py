@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.geo import mercator_x, mercator_y, planar_distance
-from pedalgrid.session import bounded_broadcast, cut_lineage
+from pedalgrid.session import cut_lineage
 
 # First bucket side in metres, about the spacing of a climate grid.
 DEFAULT_CELL_M = 5000.0
@@ -69,7 +69,7 @@ def _candidates(pending: DataFrame, pixels_xy: DataFrame, c: float) -> DataFrame
         (F.col("sx") + F.col("n.dx")).alias("cx"),
         (F.col("sy") + F.col("n.dy")).alias("cy"),
     )
-    return probes.join(bounded_broadcast(cells), ["cx", "cy"]).select(
+    return probes.join(cells, ["cx", "cy"]).select(
         "site_id", "x", "y", "pixel_id",
         planar_distance(F.col("x"), F.col("y"), F.col("px"), F.col("py")).alias("distance_m"),
     )

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalgrid.session import bounded_broadcast
 from pedalgrid.sources.weather import CLIMATE_COLUMNS
 
 
 def attach_pixel(daily: DataFrame, site_cells: DataFrame) -> DataFrame:
     """Left join adding pixel_id by site_id; unlocated sites get null."""
-    return daily.join(bounded_broadcast(site_cells.select("site_id", "pixel_id")), "site_id", "left")
+    return daily.join(site_cells.select("site_id", "pixel_id"), "site_id", "left")
 
 
 def join_weather(rows: DataFrame, climate: DataFrame, site_cells: DataFrame) -> DataFrame:
@@ -25,6 +24,6 @@ def join_weather(rows: DataFrame, climate: DataFrame, site_cells: DataFrame) ->
     weather = (
         climate.select(*CLIMATE_COLUMNS)
         .withColumnRenamed("day", "date")
-        .join(bounded_broadcast(used), "pixel_id", "left_semi")
+        .join(used, "pixel_id", "left_semi")
     )
-    return rows.join(bounded_broadcast(weather), ["pixel_id", "date"], "left")
+    return rows.join(weather, ["pixel_id", "date"], "left")

@@ -1,16 +1,10 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and cut lineage."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row bound below which a lookup side is broadcast.  Lookup tables such as
-# sites, directions and the site-to-cell map grow with the data, so their size
-# is always checked before a broadcast; larger sides take a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,14 +50,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
-
-    The check stops reading after ``max_rows + 1`` rows.  A larger side is
-    returned unchanged, so the join falls back to a shuffle (sort-merge) join
-    that adaptive execution can still re-plan.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
