@@ -31,11 +31,11 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The smallest node reachable from every linked node.
+    """The smallest node reachable from every other linked node.
 
     ``edges`` holds ``src`` and ``dst`` (bigint, any direction, repeats and
     loops allowed; a link with a null end is ignored).  Returns ``node`` and
-    ``component`` for nodes that have a link to another node.  Every round
+    ``component`` for every linked node but the smallest of each component.  Every round
     replaces links by links to smaller nodes until each component is a star
     around its smallest node, which takes a logarithmic number of rounds even
     for long chains.  No link reaches the driver, only a checksum.
