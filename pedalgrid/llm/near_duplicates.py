@@ -74,7 +74,8 @@ def _links_in_groups(
     for batch in batches:
         lists = batch.column(0)
         members = lists.flatten()
-        prints = members.field("fingerprint").to_numpy()
+        # Unsigned, as numpy counts the bits of a negative number's absolute value.
+        prints = members.field("fingerprint").to_numpy().view(np.uint64)
         nodes = members.field("node").to_numpy()
         ends = np.repeat(lists.offsets.to_numpy()[1:], lists.value_lengths().to_numpy())
         ends = ends - lists.offsets[0].as_py()
