@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from pedalgrid.llm.tables import read_table, stored
 PASSAGE_BYTES = 400
 # Length of the strings that anchor a passage, a power of two.
 ANCHOR_BYTES = 32
-# Different surroundings of one anchor that a task compares; with more of them
-# every string is counted by Spark instead.
+# Different surroundings of one anchor that a task puts in a suffix array; with
+# more of them every string is counted by Spark instead.
 COMPARED_AT_ONCE = 4096
-# Starts looked at together in a very long text.
+# Bytes of text looked at together.
 PART_BYTES = 1 << 22
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -59,40 +60,88 @@ def anchored_runs(data: bytes, passage: int) -> Iterator[tuple[int, int, int]]:
         yield from zip((firsts + begin).tolist(), sizes.tolist(), anchors[at[firsts]].view(np.int64).tolist())
 
 
+def suffix_ranks(data: bytes, length: int) -> np.ndarray:
+    """The place of each suffix in suffix order, looking at its first ``length`` bytes (4 or more).
+
+    Equal strings, and only those, have equal ranks.  Ranks of longer strings
+    come from the ranks of their two halves, which may overlap.
+    """
+    fours = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 4)
+    ranks, size = np.ascontiguousarray(fours).view(">u4").ravel().astype(np.uint64), 4
+    while size < length:
+        step = min(size, length - size)
+        halves = ranks[:-step] << np.uint64(32) | ranks[step:]
+        ranks, size = np.unique(halves, return_inverse=True)[1].astype(np.uint64), size + step
+    return ranks
+
+
+def previous_factors(ranks: np.ndarray) -> np.ndarray:
+    """The nearest earlier place with the same rank, or -1.
+
+    Suffixes of equal rank are put in the order of their places.  The previous
+    smaller place in suffix order is then the neighbour before, and a next
+    smaller place never has the same rank, so the longest previous factor
+    reaches the ranked length exactly if that neighbour has the same rank.
+    """
+    order = np.argsort(ranks, kind="stable")
+    same = np.flatnonzero(ranks[order[1:]] == ranks[order[:-1]])
+    previous = np.full(len(ranks), -1)
+    previous[order[same + 1]] = order[same]
+    return previous
+
+
 def _with_key(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``key`` for each text of each id, which also tells rows without an id apart."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.struct(F.xxhash64("doc_id", text).alias("hash"), F.octet_length(text).alias("size")).alias("key"))
+    key = F.struct("doc_id", F.xxhash64(text).alias("hash"), F.octet_length(text).alias("size"))
+    return docs.select("doc_id", text.alias("text"), key.alias("key"))
+
 
+def _whole_groups(lists: pa.ListArray) -> Iterator[pa.StructArray]:
+    """The members of ``lists``, several groups at a time, up to about ``PART_BYTES`` of text."""
+    sizes = pc.binary_length(lists.flatten().field("text")).to_numpy()
+    ends = np.cumsum(np.append(0, sizes))[lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()]
+    cuts = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(lists)]):
+        yield lists.slice(a, b - a).flatten()
 
-def _repeats(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """The runs of starts in each surrounding whose passages stand in another one too."""
+
+def _repeats(batches: Iterator[pa.RecordBatch], passage: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Runs of passage starts that a suffix array of their group finds elsewhere in it."""
     for batch in batches:
-        members = batch.column(0).flatten()
-        texts = members.field("text").to_pylist()
-        hashes = [string_hashes(t, passage) for t in texts]
-        _, which, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        again = times[which] > 1
-        rows, at = [], 0
-        for i, found in enumerate(hashes):
-            edges = np.flatnonzero(np.diff(again[at : at + len(found)], prepend=False, append=False))
-            at += len(found)
-            rows += [(i, a, b) for a, b in edges.reshape(-1, 2).tolist()]
-        if rows:
-            i, first, last = zip(*rows)
-            chosen = members.take(pa.array(i))
+        for members in _whole_groups(batch.column(0)):
+            texts = members.field("text").to_pylist()
+            starts = np.array([len(t) - passage + 1 for t in texts])
+            owner = np.repeat(np.arange(len(texts)), starts)
+            inside = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
+            ranks = suffix_ranks(b"".join(texts), passage)[np.arange(len(owner)) + owner * (passage - 1)]
+            previous = previous_factors(ranks)
+            again = previous >= 0
+            if not keep_first:
+                again[previous[again]] = True
+            goes_on = again[1:] & again[:-1] & (owner[1:] == owner[:-1])
+            first = np.flatnonzero(again & ~np.append(False, goes_on))
+            last = np.flatnonzero(again & ~np.append(goes_on, False))
+            chosen = members.take(pa.array(owner[first]))
+            at = chosen.field("first").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [chosen.field("anchor"), chosen.field("around"), pa.array(first), pa.array(last)], ["anchor", "around", "first", "end"]
+                [chosen.field("key"), pa.array(at + inside[first]), pa.array(at + inside[last] + 1)], ["key", "first", "end"]
             )
 
 
-def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
-    """``key`` and ``runs`` of passage starts that stand elsewhere in ``docs`` too.
+def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES, keep_first: bool = True) -> DataFrame:
+    """``key`` and ``runs`` of passage starts that stand earlier in ``docs`` too.
+
+    The order is that of ``key``, then of places.  Without ``keep_first``, the
+    first copy of a passage is listed as well.
 
-    All passages of a text with one anchor form a surrounding.  Surroundings
-    found twice are repeated as a whole; each different one is sent once to
-    be compared with the others of its anchor.
+    One suffix array of all texts would have to be built in one place.  Here
+    equal passages meet at their common anchor, and each anchor gets a suffix
+    array of its own.  All passages of a text with one anchor form a
+    surrounding; of equal surroundings only the first is compared, as the
+    others are repeated as a whole.
     """
+    key = docs.schema["key"].dataType
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,28 +155,33 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFram
                         ["key", "first", "n", "anchor", "around"],
                     )
 
-    schema = "key struct<hash: long, size: int>, first long, n long, anchor long, around long"
+    schema = f"key {key.simpleString()}, first long, n long, anchor long, around long"
     places = stored(docs.select("key", "text").mapInArrow(find, schema), "anchors")
     classes = places.groupBy("anchor", "around").agg(
         F.count("*").alias("times"), F.min(F.struct("key", "first", "n")).alias("at")
     )
     classes = stored(classes, "surroundings")
+    copies = places.join(classes.where("times > 1").select("anchor", "around", "at"), ["anchor", "around"])
+    if keep_first:
+        copies = copies.where(F.struct("key", "first") != F.struct("at.key", "at.first"))
+    copies = copies.select("key", "first", (F.col("first") + F.col("n")).alias("end"))
+
     anchors = classes.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
     sent = classes.join(anchors, "anchor").groupBy("at.key").agg(
-        F.collect_list(F.struct("anchor", "around", "different", "at.first", "at.n")).alias("wanted")
+        F.collect_list(F.struct("anchor", "different", "at.first", "at.n")).alias("wanted")
     )
     one_each = docs.join(sent, "key").select("key", "text", "wanted").dropDuplicates(["key"])
     part = F.substring(F.col("text").cast("binary"), F.col("w.first").cast("int") + 1, (F.col("w.n") + passage - 1).cast("int"))
     texts = stored(
-        one_each.select("text", F.explode("wanted").alias("w")).select("w.anchor", "w.around", "w.different", part.alias("text")),
+        one_each.select("key", "text", F.explode("wanted").alias("w")).select("key", "w.first", "w.anchor", "w.different", part.alias("text")),
         "surrounding_texts",
     )
     compared = (
         texts.where(F.col("different") <= COMPARED_AT_ONCE)
         .groupBy("anchor")
-        .agg(F.collect_list(F.struct("anchor", "around", "text")).alias("members"))
+        .agg(F.array_sort(F.collect_list(F.struct("key", "first", "text"))).alias("members"))
         .select("members")
-        .mapInArrow(lambda batches: _repeats(batches, passage), "anchor long, around long, first long, end long")
+        .mapInArrow(lambda batches: _repeats(batches, passage, keep_first), f"key {key.simpleString()}, first long, end long")
     )
 
     @F.pandas_udf("array<long>")
@@ -135,28 +189,26 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFram
         return pd.Series([string_hashes(t, passage).view(np.int64) for t in found])
 
     frequent = texts.where(F.col("different") > COMPARED_AT_ONCE).select(
-        "anchor", "around", F.posexplode(all_hashes("text")).alias("first", "h")
-    )
-    again = frequent.groupBy("h").count().where("count > 1").select("h")
-    counted = frequent.join(again, "h").select("anchor", "around", F.col("first").cast("long"), (F.col("first") + 1).cast("long").alias("end"))
-    whole = classes.where("times > 1").select("anchor", "around", F.lit(0).cast("long").alias("first"), F.col("at.n").alias("end"))
-    runs = compared.unionByName(counted).unionByName(whole).groupBy("anchor", "around").agg(
-        F.collect_set(F.struct("first", "end")).alias("runs")
-    )
-    moved = F.transform("runs", lambda r: F.struct((r["first"] + F.col("first")).alias("first"), (r["end"] + F.col("first")).alias("end")))
-    return (
-        places.join(runs, ["anchor", "around"]).select("key", moved.alias("runs"))
-        .groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    )
-
-
-def without_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
+        "key", "first", F.posexplode(all_hashes("text")).alias("inside", "h")
+    ).select("key", (F.col("first") + F.col("inside")).alias("first"), "h")
+    again = frequent.groupBy("h").agg(F.count("*").alias("times"), F.min(F.struct("key", "first")).alias("at")).where("times > 1")
+    counted = frequent.join(again, "h")
+    if keep_first:
+        counted = counted.where(F.struct("key", "first") != F.col("at"))
+    counted = counted.select("key", "first", (F.col("first") + 1).alias("end"))
+    runs = copies.unionByName(compared).unionByName(counted)
+    return runs.groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("runs"))
+
+
+def without_passages(docs: DataFrame, passage: int = PASSAGE_BYTES, keep_first: bool = True) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of every text.
 
-    Every byte of a ``passage``-byte string that also starts anywhere else,
-    in the same or another text, is removed.  Only ``doc_id`` and ``text`` are
-    read.  Null, empty and shorter texts stay whole.  Repeated rows are copies
-    of each other, with or without an id.
+    Every byte of a ``passage``-byte string that also starts at an earlier
+    place, in the same text or one of a smaller ``doc_id``, is removed; without
+    ``keep_first``, the first copy is removed too.  Only ``doc_id`` and ``text`` are
+    read.  Null, empty and shorter texts stay whole.  A null id comes first.
+    Rows that repeat both id and text are treated alike: as copies of each
+    other without ``keep_first``, as one text with it.
     """
     docs = _with_key(docs)
 
@@ -177,7 +229,7 @@ def without_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame
         return pd.DataFrame(rows, columns=["spans", "kept"])
 
     return (
-        docs.join(repeated_passages(docs, passage), "key", "left")
+        docs.join(repeated_passages(docs, passage, keep_first), "key", "left")
         .select("doc_id", F.col("key.size").cast("long").alias("n_bytes"), cut("text", "runs").alias("c"))
         .select("doc_id", "n_bytes", "c.*")
     )
@@ -185,7 +237,7 @@ def without_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame
 
 def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without its repeated passages, as a checksum."""
-    return without_passages(read_table(spark, root, "documents")).select(
+    return without_passages(read_table(spark, root, "documents"), keep_first=False).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
