@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.llm.tables import read_table, stored
-from pedalgrid.llm.tokenizing import (
-    Remembered,
-    find_spaced_words,
-    load_tokenizer,
-    tokenizer_path,
-)
+from pedalgrid.llm.tokenizing import encode_bytes, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -27,17 +21,6 @@ RANKED_ROWS = 100_000
 BATCH_BYTES = 8 << 20
 
 
-@cache
-def _worker_ids(path: str) -> Remembered:
-    """Token ids of the words a worker has met, as little-endian 32-bit numbers."""
-    encode = load_tokenizer(path).encode
-    return Remembered(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
-
-
-def _special_tokens(path: str) -> list[str]:
-    return [t.content for t in load_tokenizer(path).get_added_tokens_decoder().values()]
-
-
 def token_pieces(
     docs: DataFrame, path: str, sequence_tokens: int = SEQUENCE_TOKENS, end: int = END_OF_DOCUMENT
 ) -> DataFrame:
@@ -47,8 +30,8 @@ def token_pieces(
     ``length``, ``ids`` (little-endian unsigned 32-bit numbers, as training
     files hold them) and ``doc_tokens``.  Each document ends with the id
     ``end``; a null or empty text has only that one.  Null ids and repeated
-    rows are cut like any other.  The tokenizer must be a byte-level one,
-    whose tokens do not cross from a word to the blank after it.
+    rows are cut like any other.  The tokenizer must be one that
+    ``load_byte_encoder`` can read.
     """
     step = 4 * sequence_tokens
     last = np.array([end], "<u4").tobytes()
@@ -57,16 +40,10 @@ def token_pieces(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, special, whole = _worker_ids(path), _special_tokens(path), load_tokenizer(path).encode
         rows, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                if any(s in text for s in special):
-                    ids = np.array(whole(text, add_special_tokens=False).ids, "<u4").tobytes()
-                else:
-                    ids = b"".join([ids_of[w] for w in find_spaced_words(text)])
-                ids += last
+                ids = np.array(encode_bytes(path, text.as_py() or ""), "<u4").tobytes() + last
                 for i in range(0, len(ids), step):
                     piece = ids[i : i + step]
                     rows.append((doc_id, i // 4, len(piece) // 4, piece, len(ids) // 4))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pedalgrid.llm import contamination, html_text, language, licenses, near_duplicates, packing, quality, token_counts
-from pedalgrid.llm.tokenizing import tokenizer_path
+from pedalgrid.llm.tokenizing import encode_bytes, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \n\t", "a", "...", "Ünï cödé\x1c x", "foo  <|endoftext|>  bar", "long text " * 20_000]
@@ -66,6 +66,14 @@ def test_token_counts_equal_tokenizer(spark):
     assert [r.n_tokens for r in sorted(counted)] == [len(tokenizer.encode(t or "", add_special_tokens=False)) for t in ODD]
 
 
+def test_fast_encoder_gives_the_ids_of_the_tokenizer():
+    path = tokenizer_path("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    odd = ["a<|endoftext|> b", "<|endoftext", "it's  'S \r\n\n x", "\x00\x7f\x85\xa0 é", "½ Ⅷ 漢字", " " * 3_000_000 + "x", "ab" * 50_000]
+    for text in [t or "" for t in ODD] + odd:
+        assert encode_bytes(path, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_give_back_every_document(spark):
     path, size = tokenizer_path("byte_bpe_50k.json"), 64
     tokenizer, rng = Tokenizer.from_file(path), random.Random(2)
