@@ -20,6 +20,19 @@ def cluster_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
+def cluster_report(labelled: DataFrame) -> DataFrame:
+    """Mean amount, rows and flagged rows per cluster label, highest mean first."""
+    return (
+        labelled.groupBy("cluster_label")
+        .agg(
+            F.avg("amount").alias("avg_cyclists"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col("anomaly_flag") == -1).alias("anomalies"),
+        )
+        .orderBy(F.desc_nulls_last("avg_cyclists"), "cluster_label")
+    )
+
+
 def anomaly_counts(labelled: DataFrame) -> DataFrame:
     """Rows per anomaly flag value, largest first, with the flag's label."""
     return (

@@ -111,3 +111,14 @@ def test_exact_quantiles_match_numpy_with_duplicates(spark):
     for s, p in (("25%", 25), ("50%", 50), ("75%", 75)):
         assert stats[s] == pytest.approx(np.percentile(a, p), rel=1e-12, abs=1e-12)
     assert stats["std"] == pytest.approx(np.std(a, ddof=1))
+
+
+def test_cluster_report_reads_the_stored_analyzed_table(spark, scratch):
+    path = f"{scratch}/analyzed"
+    rows = [(1, "1", "2024-01-01", 10.0, "A", 0, 1), (1, "1", "2024-01-02", 900.0, "A", 1, -1), (2, "1", "2024-01-01", 20.0, "B", 0, 1)]
+    columns = "site_id long, direction string, date string, amount double, district string, cluster_label int, anomaly_flag int"
+    table = spark.createDataFrame(rows, columns).selectExpr("*", "'n' name_site", "'c' council", "1.5D temp_max")
+    table.write.parquet(path)
+    report = lambda **filters: [tuple(r) for r in analysis.analyzed_report(spark, "", path, **filters).collect()]
+    assert report() == [(1, 900.0, 1, 1), (0, 15.0, 2, 0)]
+    assert report(district="B") == [(0, 20.0, 1, 0)]
