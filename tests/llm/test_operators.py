@@ -173,3 +173,16 @@ def test_pipeline_stages_on_odd_rows_and_on_an_empty_table(spark, tmp_path):
         bench.write.parquet(f"{root}/benchmark.parquet")
         kept = {r.doc_id for r in corpus_pipeline.run(spark, root).collect()}
         assert kept == ({3, 5, 6, 7, 8} | ({9} & kept) if texts else set())
+
+
+def test_pipeline_keeps_documents_without_id_and_one_of_repeated_rows(spark, tmp_path):
+    rng = random.Random(8)
+    texts = ["\n".join(sentences(rng, 40) for _ in range(3)) for _ in range(6)]
+    rows = [(None, t, "en", None, None) for t in texts[:4]] + [(5, texts[4], "en", None, None)] * 2 + [(6, texts[5], "en", None, None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    bench = spark.createDataFrame([(1, sentences(rng, 30))], "item_id long, text string")
+    bench.write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
+    assert sorted(r.doc_id or 0 for r in packed) == [0, 0, 0, 0, 5, 6]
+    path = tokenizer_path("byte_bpe_50k.json")
+    assert sorted(r.doc_tokens for r in packed) == sorted(len(encode_bytes(path, t)) + 1 for t in texts)
