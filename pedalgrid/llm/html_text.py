@@ -16,9 +16,10 @@ WINDOW_LINES = 3
 SURGE_CHARS = 20
 DIVE_CHARS = 1
 
-# Elements whose content is never text, elements around the main text, and
+# Elements whose content is never text (a head holds no other, and its end tag
+# may be missing, so it is read like the rest of the page), elements around the main text, and
 # words in a class, id or role that mark the same.
-UNREAD = ("script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "select", "textarea", "head", "title", "math")
+UNREAD = ("script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "select", "textarea", "title", "math")
 AROUND = frozenset(("nav", "header", "footer", "aside", "form", "menu", "button", "dialog"))
 AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement adsense banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb"
@@ -39,7 +40,7 @@ def _is_around(tag: str, attributes: str) -> bool:
     if tag in AROUND:
         return True
     marks = " ".join("".join(m) for m in _MARKS.findall(attributes))
-    return tag not in ("html", "body", "article", "main") and not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+    return tag not in ("html", "head", "body", "article", "main") and not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:

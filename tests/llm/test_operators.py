@@ -125,6 +125,12 @@ def test_license_places_and_notices(spark):
     assert rows[3].n_words == 0 and all(not r.places for r in rows[3:])
 
 
+def test_main_text_of_page_without_end_of_head():
+    page = "<html><head><title>t</title><meta charset=utf-8><style>p {}</style>%s<body><p>The whole article stands here.</p></body></html>"
+    assert [html_text.main_text(page % end) for end in ("", "</head>")] == ["The whole article stands here."] * 2
+    assert html_text.main_text("<head><title>t</title><p>The whole article stands here.") == "The whole article stands here."
+
+
 def test_main_text_leaves_out_what_stands_around():
     page = """<html><head><title>t</title></head><body><nav><a href=x>Menu</a></nav><div class="cookie notice">We use</div>
     <article><h1>A &amp; B</h1><p>First   paragraph of the text<br>goes on.<div class=ad>Buy!</div><p>Short.</p></article>
