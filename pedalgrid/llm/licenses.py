@@ -15,7 +15,8 @@ from pedalgrid.llm.tables import read_table
 
 # Phrases that name a licence wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Common notices; a line counts as one if it has nearly all of its distinct words.
+# Common notices; a line, or a passage over several lines, counts as one if it
+# has nearly all of its distinct words.
 TEMPLATES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("mit", "Released under the MIT License"),
@@ -64,15 +65,17 @@ class TemplateIndex:
 
     def __init__(self, templates: tuple[tuple[str, str], ...], frequency: dict[bytes, int], least: float):
         self.by_word: dict[bytes, list[tuple[int, str, list[bytes], int]]] = defaultdict(list)
+        self.longest: dict[tuple[bytes, ...], int] = {}
         for label, text in templates:
             words = sorted(set(words_of(text)), key=lambda w: (frequency.get(w, 0), w))
             needed = math.ceil(least * len(words) - 1e-9)
+            self.longest[tuple(words)] = math.ceil(len(words_of(text)) / least)
             for place, word in enumerate(words[: len(words) - needed + 1]):
                 self.by_word[word].append((place, label, words, needed))
         self.rare = frozenset(self.by_word)
 
-    def matches(self, block: set[bytes]) -> list[tuple[str, float]]:
-        """Label and containment of every template that ``block`` holds."""
+    def matches(self, block: set[bytes]) -> list[tuple[str, float, list[bytes], int]]:
+        """Label, containment, words and needed words of every template that ``block`` holds."""
         found = []
         for rare in self.rare & block:
             for place, label, words, needed in self.by_word[rare]:
@@ -82,7 +85,34 @@ class TemplateIndex:
                     continue
                 held = len(block.intersection(words))
                 if held >= needed:
-                    found.append((label, held / len(words)))
+                    found.append((label, held / len(words), words, needed))
+        return found
+
+    def wrapped(self, text: list[bytes], line_of: list[int], words: list[bytes], needed: int) -> list[tuple[int, int, float]]:
+        """First word, number of words and containment of passages over several lines that hold a template.
+
+        A passage is at most as long as the template, with room for the share
+        of other words that may be missing from it.
+        """
+        wanted, longest = frozenset(words), self.longest[tuple(words)]
+        places = [i for i, word in enumerate(text) if word in wanted]
+        found: list[tuple[int, int, float]] = []
+        held: Counter[bytes] = Counter()
+        first = 0
+        for last in places:
+            held[text[last]] += 1
+            while last - places[first] >= longest or held[text[places[first]]] > 1:
+                held[text[places[first]]] -= 1
+                held += Counter()
+                first += 1
+            start = places[first]
+            if len(held) < needed or line_of[start] == line_of[last]:
+                continue
+            passage = (start, last - start + 1, len(held) / len(words))
+            if not found or start >= found[-1][0] + found[-1][1]:
+                found.append(passage)
+            elif passage[2] > found[-1][2]:
+                found[-1] = passage
         return found
 
 
@@ -107,7 +137,8 @@ def scan_licenses(
 
     ``places`` lists label and first word (from 0) of every phrase;
     ``notices`` lists label, first word, number of words and containment of
-    every line that holds at least the share ``least`` of a template's
+    every line, and of every passage over several lines about as long as the
+    template, that holds at least the share ``least`` of a template's
     distinct words.  Word frequencies are counted over all documents.  Only
     ``doc_id`` and ``text`` are read; a null or blank text has empty lists;
     null ids and repeated rows are scanned like any other.
@@ -122,11 +153,21 @@ def scan_licenses(
         held = set(words)
         places = _phrase_places(words, listed) if held & firsts else []
         notices, start = [], 0
-        if held & index.rare:
-            for line in text.split("\n"):
+        # No part of the text holds a template that the whole text does not hold.
+        if possible := index.matches(held):
+            line_of, whole = [], set()
+            for number, line in enumerate(text.split("\n")):
                 block = words_of(line)
-                notices += [(label, start, len(block), share) for label, share in index.matches(set(block))]
+                for label, share, template, _ in index.matches(set(block)):
+                    notices.append((label, start, len(block), share))
+                    whole.add((number, tuple(template)))
                 start += len(block)
+                line_of += [number] * len(block)
+            for label, _, template, needed in possible:
+                for first, length, share in index.wrapped(words, line_of, template, needed):
+                    lines = range(line_of[first], line_of[first + length - 1] + 1)
+                    if not any((number, tuple(template)) in whole for number in lines):
+                        notices.append((label, first, length, share))
         return len(words), places, notices
 
     @F.pandas_udf(

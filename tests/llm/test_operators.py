@@ -125,6 +125,20 @@ def test_license_places_and_notices(spark):
     assert rows[3].n_words == 0 and all(not r.places for r in rows[3:])
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    wrapped = [
+        "x = 1\n# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "# of this software and associated documentation files (the \"Software\"), to deal",
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions\nare met:",
+        " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "released on Monday\n" + "other words " * 20 + "\nunder the bridge\nMIT\nlicense",
+    ]
+    rows = sorted(licenses.scan_licenses(table(spark, wrapped)).collect())
+    assert [[n.label for n in r.notices] for r in rows] == [["mit"], ["bsd"], ["mpl"], []]
+    assert [(n.start, n.length) for n in rows[0].notices] == [(2, 20)]
+
+
 def test_main_text_of_page_without_end_of_head():
     page = "<html><head><title>t</title><meta charset=utf-8><style>p {}</style>%s<body><p>The whole article stands here.</p></body></html>"
     assert [html_text.main_text(page % end) for end in ("", "</head>")] == ["The whole article stands here."] * 2
