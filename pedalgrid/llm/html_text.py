@@ -26,6 +26,9 @@ AROUND_WORDS = frozenset(
     " breadcrumbs sidebar footer header masthead cookie cookies consent gdpr notice alert popup modal newsletter subscribe"
     " comment comments reply replies disqus respond share sharing social related recommended widget pagination pager login signup search".split()
 )
+# Words that say nothing about the content when they stand beside those.
+LAYOUT_WORDS = frozenset("area bar block box btn button container content form inner items link links list main outer panel post posts section site slot top bottom left right wrap wrapper".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -39,8 +42,14 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 def _is_around(tag: str, attributes: str) -> bool:
     if tag in AROUND:
         return True
-    marks = " ".join("".join(m) for m in _MARKS.findall(attributes))
-    return tag not in ("html", "head", "body", "article", "main") and not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+    if tag in HEADINGS or tag in ("html", "head", "body", "article", "main"):
+        return False
+    # A name with any other word, such as "related-work", can be that of a part of the text.
+    for mark in " ".join("".join(m) for m in _MARKS.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", mark))
+        if words & AROUND_WORDS and words <= AROUND_WORDS | LAYOUT_WORDS:
+            return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:

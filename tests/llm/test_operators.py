@@ -145,6 +145,12 @@ def test_main_text_of_page_without_end_of_head():
     assert html_text.main_text("<head><title>t</title><p>The whole article stands here.") == "The whole article stands here."
 
 
+def test_main_text_keeps_parts_of_the_article_with_marked_names():
+    page = """<article><h2 id="search-results">Results of the search</h2><section id="related-work"><p>Earlier work.</p></section>
+    <div class="related-posts">Read this too</div></article>"""
+    assert html_text.main_text(page) == "Results of the search\n\nEarlier work."
+
+
 def test_main_text_leaves_out_what_stands_around():
     page = """<html><head><title>t</title></head><body><nav><a href=x>Menu</a></nav><div class="cookie notice">We use</div>
     <article><h1>A &amp; B</h1><p>First   paragraph of the text<br>goes on.<div class=ad>Buy!</div><p>Short.</p></article>
