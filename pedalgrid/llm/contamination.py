@@ -17,7 +17,7 @@ from pedalgrid.llm.tables import read_table, stored
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 # Fingerprint bits in which a window may differ from an item, and blocks of the index.
-MAX_BITS = 15
+MAX_BITS = 23
 BLOCKS = 8
 # Item shingles that are broadcast at a time; more are looked up in several passes.
 BROADCAST_SHINGLES = 1_000_000

@@ -188,6 +188,19 @@ def test_contamination_equals_plain_search(spark):
     assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)
 
 
+def test_contamination_finds_all_passages_just_similar_enough(spark):
+    rng = random.Random(9)
+    items = [sentences(rng, 54, 5000) for _ in range(600)]
+    docs = []
+    for item in items:
+        words = item.split()
+        words[20] = "changed"  # 45 of 50 shingles stay, a similarity of 45 / 55
+        docs.append(" ".join(words))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.contaminated_documents(table(spark, docs), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(items))]
+
+
 def test_pipeline_stages_on_odd_rows_and_on_an_empty_table(spark, tmp_path):
     rng = random.Random(7)
     text = "\n".join(sentences(rng, 40) for _ in range(3))
