@@ -2,31 +2,25 @@
 
 ``build_gold`` is the lazy plan.  ``run_gold_build`` is the job around it:
 it checks the monthly files, fails when no month or no weather is in range,
-writes the daily table as a checkpoint, writes gold over any earlier copy
-and can start the model comparison and the analysis afterwards.
+publishes the daily table as a checkpoint and then gold, each in place of an
+earlier one.  ``plans.refresh`` goes on with the models and the analysis.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pedalgrid.config import CYCLISTS, END_DATE, GOLD_COLUMNS, START_DATE
 from pedalgrid.operators.daily import as_date, build_daily
 from pedalgrid.operators.spatial import nearest_pixel, site_cell_map
 from pedalgrid.operators.weather_join import attach_pixel, join_weather
-from pedalgrid.session import work_folder
 from pedalgrid.sources.counters import checked_manifest
-from pedalgrid.sources.sinks import write_table
+from pedalgrid.sources.published import outputs_folder, publish
 from pedalgrid.sources.tables import CounterTables
 from pedalgrid.sources.weather import climate_in_range, require_rows
 
-log = logging.getLogger(__name__)
-
-
 def gold_from_daily(
     daily: DataFrame,
     sites: DataFrame,
@@ -54,41 +48,19 @@ def build_gold(
     return gold_from_daily(daily, t.sites, t.pixels, t.climate, start, end, ties)
 
 
-@dataclass
-class GoldBuild:
-    daily_path: str
-    gold_path: str
-    gold: DataFrame
-
-
-def run_gold_build(
-    t: CounterTables,
-    out_dir: str,
-    start=START_DATE,
-    end=END_DATE,
-    downstream=None,
-) -> GoldBuild:
-    """Builds and writes the daily and gold tables under ``out_dir``.
+def run_gold_build(t: CounterTables, out_dir: str, start=START_DATE, end=END_DATE) -> DataFrame:
+    """Publishes ``daily`` and ``gold`` under ``out_dir`` and returns the stored gold.
 
     Absent monthly files in range are logged and skipped; no file at all, or
-    no grid weather in range, is an error.  The daily table is written first
-    and gold is built from the written copy, so the long aggregation is
-    never recomputed.  ``downstream`` is called with the gold DataFrame
-    afterwards (for example the model comparison and the analysis).
+    no grid weather in range, is an error.  Gold is built from the stored
+    daily table, so the long aggregation is never recomputed.
     """
     start, end = as_date(start), as_date(end)
     checked_manifest(t.readings, start.strftime("%Y-%m"), end.strftime("%Y-%m"))
     require_rows(climate_in_range(t.climate, start, end), f"grid weather between {start} and {end}")
-    spark = t.spark
-    daily_path, gold_path = f"{out_dir}/daily", f"{out_dir}/gold"
-    write_table(build_daily(t.readings, t.sites, t.directions, start, end), daily_path)
-    daily = spark.read.parquet(daily_path)
+    daily = publish(build_daily(t.readings, t.sites, t.directions, start, end), f"{out_dir}/daily")
     gold = gold_from_daily(daily, t.sites, t.pixels, t.climate, start, end)
-    write_table(gold.sortWithinPartitions("date"), gold_path)
-    stored = spark.read.parquet(gold_path).select(*GOLD_COLUMNS)
-    if downstream is not None:
-        downstream(stored)
-    return GoldBuild(daily_path, gold_path, stored)
+    return publish(gold.sortWithinPartitions("date"), f"{out_dir}/gold")
 
 
 def gold_query(spark: SparkSession, root: str) -> DataFrame:
@@ -101,24 +73,14 @@ def daily_query(spark: SparkSession, root: str) -> DataFrame:
     return build_daily(t.readings, t.sites, t.directions)
 
 
-def build_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the daily table to a fresh folder and returns the stored copy."""
-    t = CounterTables(spark, root)
-    path = work_folder(spark, "daily")
-    write_table(build_daily(t.readings, t.sites, t.directions), path)
-    return spark.read.parquet(path)
-
-
-def build_gold_job(spark: SparkSession, root: str) -> DataFrame:
-    """Runs the full gold build into a fresh folder and returns stored gold."""
-    t = CounterTables(spark, root)
-    return run_gold_build(t, work_folder(spark, "gold-build")).gold
+def store_daily(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the daily table and returns the stored rows."""
+    return publish(daily_query(spark, root), f"{out_dir or outputs_folder(spark, root)}/daily")
 
 
-def load_gold(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a stored gold or analyzed table and normalises ``date``."""
-    df = spark.read.parquet(path)
-    return df.withColumn("date", F.to_date("date"))
+def store_gold(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the daily and the gold table and returns the stored gold."""
+    return run_gold_build(CounterTables(spark, root), out_dir or outputs_folder(spark, root))
 
 
 # Reference SQL of the gold table over the landed tables (registered as views

@@ -1,7 +1,7 @@
 """Intake jobs: monthly file manifest, consolidation, raw history, weather
 reads and data-quality checks.  Each takes (spark, root) with ``root`` the
-folder of landed tables; jobs that write use a fresh folder under the
-session's shared folder."""
+folder of landed tables; jobs that write replace their earlier output, in
+``out_dir`` or the folder that all jobs over ``root`` share."""
 
 from __future__ import annotations
 
@@ -14,9 +14,8 @@ from pedalgrid.operators.daily import enrich_readings
 from pedalgrid.operators.quality import gold_quality, reading_quality
 from pedalgrid.operators.stats import approx_describe, describe
 from pedalgrid.plans.gold import GOLD_CTES, gold_query
-from pedalgrid.session import work_folder
 from pedalgrid.sources import counters
-from pedalgrid.sources.sinks import read_back_csv, write_csv, write_report_csv
+from pedalgrid.sources.published import outputs_folder, publish
 from pedalgrid.sources.tables import CounterTables
 from pedalgrid.sources.weather import all_site_weather, climate_in_range, read_climate_range, site_weather_for
 
@@ -30,11 +29,10 @@ def month_manifest(spark: SparkSession, root: str, first_month: str = "2024-01",
 
 
 def consolidate_counts(spark: SparkSession, root: str, first_month: str = "2024-01",
-                       last_month: str = "2025-12") -> DataFrame:
-    """Writes the consolidated readings of the month range; returns them."""
-    t = CounterTables(spark, root)
-    path = work_folder(spark, "consolidated")
-    return counters.write_consolidated(t.readings, path, first_month, last_month)
+                       last_month: str = "2025-12", out_dir: str | None = None) -> DataFrame:
+    """Publishes the consolidated readings of the month range; returns them."""
+    path = f"{out_dir or outputs_folder(spark, root)}/consolidated_counts"
+    return counters.write_consolidated(CounterTables(spark, root).readings, path, first_month, last_month)
 
 
 def counts_for_year(spark: SparkSession, root: str, year: int | None = 2024) -> DataFrame:
@@ -55,13 +53,10 @@ def count_history(t: CounterTables, last_month: str | None = None) -> DataFrame:
     )
 
 
-def enrich_count_history(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the enriched history as one headed CSV table; returns it."""
-    t = CounterTables(spark, root)
-    history = count_history(t)
-    path = work_folder(spark, "count-history")
-    write_csv(history, path)
-    return read_back_csv(history, path)
+def enrich_count_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the enriched history as one headed CSV table; returns it."""
+    path = f"{out_dir or outputs_folder(spark, root)}/count_history"
+    return publish(count_history(CounterTables(spark, root)), path, "csv")
 
 
 def read_climate(spark: SparkSession, root: str, start="2024-01-01", end="2025-12-31") -> DataFrame:
@@ -96,11 +91,10 @@ def gold_quality_summary(spark: SparkSession, root: str, min_rows: int = 500) ->
     return gold_quality(gold, climate_in_range(t.climate), n_eligible)
 
 
-def describe_cleansed(spark: SparkSession, root: str) -> DataFrame:
-    """Exact descriptive statistics of cleansed gold, also written as CSV."""
+def describe_cleansed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Exact descriptive statistics of cleansed gold, published as one headed CSV file."""
     stats = describe(cleanse(gold_query(spark, root)), PROFILED)
-    write_report_csv(stats, work_folder(spark, "descriptive-statistics"))
-    return stats
+    return publish(stats.coalesce(1), f"{out_dir or outputs_folder(spark, root)}/statistics", "csv")
 
 
 def approx_describe_cleansed(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pedalgrid.sources import schemas
 
 
 class CounterTables:
-    """Lazy access to the six landed tables under one folder.
+    """Lazy access to the seven landed tables under one folder.
 
     ``root`` holds ``counter_readings``, ``counter_sites``, ``site_directions``,
-    ``grid_pixels``, ``grid_weather`` and ``site_weather`` as Parquet.  Each
+    ``grid_pixels``, ``grid_weather``, ``site_weather`` and its later delivery
+    ``site_weather_backfill`` as Parquet.  Each
     table is read with its declared schema, so a type change in the files
     fails loudly instead of being silently re-inferred.
     """
@@ -48,3 +49,7 @@ class CounterTables:
     @cached_property
     def site_weather(self) -> DataFrame:
         return self._read("site_weather", schemas.SITE_WEATHER_TABLE)
+
+    @cached_property
+    def site_weather_backfill(self) -> DataFrame:
+        return self._read("site_weather_backfill", schemas.SITE_WEATHER_TABLE)

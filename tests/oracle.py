@@ -7,7 +7,10 @@ import math
 
 import duckdb
 
-TABLES = ["counter_readings", "counter_sites", "site_directions", "grid_pixels", "grid_weather", "site_weather"]
+TABLES = [
+    "counter_readings", "counter_sites", "site_directions", "grid_pixels", "grid_weather", "site_weather",
+    "site_weather_backfill",
+]
 
 
 def duck(root: str):
@@ -21,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.9g}") if abs(v) > 1e-12 else 0.0  # sums that cancel out
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

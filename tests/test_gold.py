@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.config import GOLD_COLUMNS
 from pedalgrid.plans import gold
+from pedalgrid.sources.published import published
 from pedalgrid.sources.tables import CounterTables
 from tests.oracle import assert_matches_sql
 
@@ -36,17 +37,15 @@ def test_gold_keeps_daily_rows_and_total_without_weather_repeats(spark, data_dir
     assert g.columns == GOLD_COLUMNS
 
 
-def test_run_gold_build_writes_daily_and_gold(spark, data_dir, scratch):
+def test_run_gold_build_publishes_daily_and_gold(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     t = CounterTables(spark, root)
-    seen = []
-    out = gold.run_gold_build(t, scratch, downstream=lambda g: seen.append(g.count()))
-    assert spark.read.parquet(out.daily_path).count() == gold.daily_query(spark, root).count()
-    first = out.gold.count()
-    assert first == gold.gold_query(spark, root).count() == seen[0]
+    out = gold.run_gold_build(t, scratch)
+    assert published(spark, f"{scratch}/daily").count() == gold.daily_query(spark, root).count()
+    first = out.count()
+    assert first == gold.gold_query(spark, root).count()
     # rerunning replaces the earlier tables instead of appending
-    again = gold.run_gold_build(t, scratch)
-    assert again.gold.count() == first
+    assert gold.run_gold_build(t, scratch).count() == published(spark, f"{scratch}/gold").count() == first
 
 
 def test_range_with_counter_files_but_no_weather_fails(spark, data_dir, scratch):

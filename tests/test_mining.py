@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pedalgrid.config import MEASURES
 from pedalgrid.operators import mining
 from pedalgrid.operators.smoothing import lowess, lowess_fit
 from pedalgrid.operators.stats import describe
 from pedalgrid.plans import analysis
+from pedalgrid.sources.published import publish, published
 
 
 @pytest.fixture(scope="module")
@@ -114,11 +116,29 @@ def test_exact_quantiles_match_numpy_with_duplicates(spark):
 
 
 def test_cluster_report_reads_the_stored_analyzed_table(spark, scratch):
-    path = f"{scratch}/analyzed"
     rows = [(1, "1", "2024-01-01", 10.0, "A", 0, 1), (1, "1", "2024-01-02", 900.0, "A", 1, -1), (2, "1", "2024-01-01", 20.0, "B", 0, 1)]
     columns = "site_id long, direction string, date string, amount double, district string, cluster_label int, anomaly_flag int"
     table = spark.createDataFrame(rows, columns).selectExpr("*", "'n' name_site", "'c' council", "1.5D temp_max")
-    table.write.parquet(path)
-    report = lambda **filters: [tuple(r) for r in analysis.analyzed_report(spark, "", path, **filters).collect()]
+    publish(table, f"{scratch}/analyzed")
+    report = lambda **filters: [tuple(r) for r in analysis.analyzed_report(spark, "", scratch, **filters).collect()]
     assert report() == [(1, 900.0, 1, 1), (0, 15.0, 2, 0)]
     assert report(district="B") == [(0, 20.0, 1, 0)]
+    assert [r.amount for r in published(spark, f"{scratch}/top_anomalies").collect()] == []
+
+
+def test_discovered_features_and_the_analysis_on_them(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    found = {r.feature: r for r in analysis.discover_features(spark, root).collect()}
+    assert list(found) == ["site_nr", "longitude", "latitude", "interval", "pixel_id", *MEASURES]
+    gold = analysis.gold_query(spark, root).toPandas()
+    for name, r in found.items():
+        values = gold[name].astype(float).dropna()
+        assert (r.filled_rows, r.missing_rows) == (len(values), len(gold) - len(values))
+        assert (r["mean"], r.deviation) == pytest.approx((values.mean(), values.std(ddof=0)))
+    empty = analysis.feature_profile(analysis.gold_query(spark, root).limit(0)).collect()
+    assert len(empty) == 14 and {(r.filled_rows, r.missing_rows, r["mean"]) for r in empty} == {(0, 0, None)}
+    features = [r.feature for r in found.values()]
+    stored = analysis.store_analyzed(analysis.gold_query(spark, root), scratch, features)
+    complete = gold.dropna(subset=["amount", "date", "district", *features])
+    assert stored.count() == (complete.amount >= 0).sum() > 0
+    assert {r.cluster_label for r in stored.select("cluster_label").distinct().collect()} == {0, 1, 2}
