@@ -2,14 +2,16 @@
 
 Each monthly file contributes *partial* daily sums, stored under
 ``partials/`` partitioned by the day's month, the file name and the part of
-the file that a batch brought.  Merging a part overwrites exactly its own
-partitions there, so merging it again changes nothing and the other parts of
-the file stay.  The months a file touched are then recomputed from all
-partials of those months and overwritten in ``daily/`` (and ``gold/``),
-again partition by partition.  A ledger records merged files so a rerun
-skips them; because every write replaces whole partitions, a stop between
-the writes and the ledger entry is repaired by merging the file again.
-Late readings simply land in an earlier month's partitions.
+the file.  A part is the physical file that a stream found, or the whole
+monthly file.  Merging a part overwrites exactly its own partitions there, so
+merging it again, also from a stream that starts anew, changes nothing.  Once
+a file was merged as a whole, its other parts no longer count.  The months a
+file touched are then recomputed from all partials of those months and
+overwritten in ``daily/`` (and ``gold/``), again partition by partition.  A
+ledger records whole files so a rerun skips them; because every write replaces
+whole partitions, a stop between the writes and the ledger entry is repaired by
+merging the file again.  Late readings simply land in an earlier month's
+partitions.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ log = logging.getLogger(__name__)
 
 MONTH = "year_month"
 PART = "file_part"
+WHOLE = "whole"
+# Where a batch of readings names the physical file of each row.
+FILE_PATH = "file_path"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -61,7 +66,7 @@ class DailyStore:
         self.with_gold = pixels is not None and climate is not None
         if self.with_gold:
             self.cells = cut_lineage(site_cell_map(sites, pixels))
-            self.climate = cut_lineage(climate_in_range(climate, start, end))
+            self.climate = climate_in_range(climate, start, end)
 
     @property
     def partials_path(self) -> str:
@@ -80,49 +85,52 @@ class DailyStore:
         return f"{self.path}/ledger"
 
     def merged_files(self) -> set[str]:
+        """Names of the monthly files that were merged as a whole."""
         if not _exists(self.spark, self.ledger_path):
             return set()
         return {r[0] for r in self.spark.read.parquet(self.ledger_path).select("source_file").distinct().collect()}
 
-    def merge(self, readings: DataFrame, batch_id: int | None = None) -> list[str]:
+    def merge(self, readings: DataFrame) -> list[str]:
         """Merges a batch of readings; returns the months it touched.
 
-        Without ``batch_id`` the batch holds whole files.  With one it may hold
-        parts of files, and merging the same batch again replaces those parts.
+        The batch holds whole monthly files, unless its column ``file_path``
+        names the physical file of each row: then it holds whole physical files.
         """
-        rows = readings_in_range(readings, self.start, self.end, self.kind)
-        partial = rows.groupBy("source_file", "site_id", "direction", F.to_date("from").alias("date")).agg(
+        whole = FILE_PATH not in readings.columns
+        part = F.lit(WHOLE) if whole else F.sha1(FILE_PATH)
+        rows = readings_in_range(readings, self.start, self.end, self.kind).withColumn(PART, part)
+        partial = rows.groupBy("source_file", PART, "site_id", "direction", F.to_date("from").alias("date")).agg(
             F.coalesce(F.sum(nan_to_null(F.col("amount"))), F.lit(0.0)).alias("amount")
-        ).withColumns({
-            MONTH: F.date_format("date", "yyyy-MM"),
-            PART: F.lit("whole" if batch_id is None else f"batch-{batch_id}"),
-        })
-        partial = cut_lineage(partial)
-        files = [r[0] for r in readings.select("source_file").distinct().collect()]
+        )
+        partial = cut_lineage(partial.withColumn(MONTH, F.date_format("date", "yyyy-MM")))
+        files = {r[0] for r in readings.select("source_file").distinct().collect()} if whole else set()
         months = sorted(r[0] for r in partial.select(MONTH).distinct().collect())
         if months:
             _overwrite_partitions(partial, self.partials_path, [MONTH, "source_file", PART])
-            self._refresh(months)
-        self.record(files, batch_id)
+            self._refresh(months, self.merged_files() | files)
+        self.record(sorted(files))
         return months
 
-    def record(self, files: list[str], batch_id: int | None = None) -> None:
-        """Appends files to the ledger of merged files."""
-        if not files:
-            return
-        ledger = self.spark.createDataFrame(
-            [(f, batch_id) for f in files], "source_file string, batch_id long"
-        )
-        ledger.write.mode("append").parquet(self.ledger_path)
+    def record(self, files: list[str]) -> None:
+        """Appends whole monthly files to the ledger."""
+        if files:
+            ledger = self.spark.createDataFrame([(f,) for f in files], "source_file string")
+            ledger.write.mode("append").parquet(self.ledger_path)
 
-    def _refresh(self, months: list[str]) -> None:
-        parts = self.spark.read.parquet(self.partials_path).where(F.col(MONTH).isin(months))
+    def _refresh(self, months: list[str], whole_files: set[str]) -> None:
+        """Recomputes the given months; of ``whole_files`` only the whole counts, not its parts."""
+        counts = (F.col(PART) == WHOLE) | ~F.col("source_file").isin(sorted(whole_files))
+        parts = self.spark.read.parquet(self.partials_path).where(F.col(MONTH).isin(months) & counts)
         totals = parts.groupBy("site_id", "direction", "date").agg(F.sum("amount").alias("amount"))
         daily = join_sites(join_directions(totals, self.directions), self.sites).select(*DAILY_COLUMNS)
         daily = cut_lineage(daily.withColumn(MONTH, F.date_format("date", "yyyy-MM")))
         _overwrite_partitions(daily, self.daily_path, [MONTH])
         if self.with_gold:
-            gold = join_weather(attach_pixel(daily.drop(MONTH), self.cells), self.climate, self.cells)
+            # The range of days lets Parquet skip the weather of all other months.
+            weather = self.climate.where(
+                F.col("day").between(F.to_date(F.lit(f"{months[0]}-01")), F.last_day(F.lit(f"{months[-1]}-01")))
+            )
+            gold = join_weather(attach_pixel(daily.drop(MONTH), self.cells), weather, self.cells)
             gold = gold.select(*GOLD_COLUMNS).withColumn(MONTH, F.date_format("date", "yyyy-MM"))
             _overwrite_partitions(gold, self.gold_path, [MONTH])
 

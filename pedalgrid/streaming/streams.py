@@ -2,9 +2,9 @@
 
 The landing folder receives one file per month.  The stream reads at most
 one new file per micro-batch; ``foreachBatch`` merges it into a
-``DailyStore``.  Progress lives in the stream's checkpoint folder, and
-every store write replaces whole partitions, so a restart after a stop
-resumes without counting any file twice.
+``DailyStore``.  Progress lives in the stream's checkpoint folder, and the
+store knows each physical file, so neither a restart after a stop nor a new
+checkpoint counts any file twice.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.sources import schemas
-from pedalgrid.streaming.store import DailyStore
+from pedalgrid.streaming.store import FILE_PATH, DailyStore
 
 
 def counter_stream(spark: SparkSession, landing: str, fmt: str = "parquet") -> DataFrame:
@@ -24,9 +24,10 @@ def counter_stream(spark: SparkSession, landing: str, fmt: str = "parquet") -> D
     """
     reader = spark.readStream.option("maxFilesPerTrigger", 1)
     if fmt == "parquet":
-        return reader.schema(schemas.COUNTER_TABLE).parquet(landing)
+        df = reader.schema(schemas.COUNTER_TABLE).parquet(landing)
+        return df.withColumn(FILE_PATH, F.col("_metadata.file_path"))
     df = reader.schema(schemas.COUNTER_CSV).option("header", False).csv(landing)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return df.withColumns({"source_file": F.col("_metadata.file_name"), FILE_PATH: F.col("_metadata.file_path")})
 
 
 def run_stream(spark: SparkSession, landing: str, store: DailyStore, checkpoint: str,
@@ -34,7 +35,7 @@ def run_stream(spark: SparkSession, landing: str, store: DailyStore, checkpoint:
     """Starts the stream; with ``until_done`` it processes every file that
     has landed and stops (``availableNow``), otherwise it keeps running."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id)
+        store.merge(batch)
 
     writer = counter_stream(spark, landing, fmt).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint

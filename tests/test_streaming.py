@@ -45,16 +45,24 @@ def test_stream_of_monthly_files_equals_batch(spark, data_dir, scratch):
     # a restart finds nothing new and leaves the table as it is
     run_stream(spark, f"{landing}/*/*.parquet", store, f"{scratch}/checkpoint")
     assert normalised(store.daily().collect()) == want
+    # neither a stream that starts anew nor merging whole files counts anything twice
+    run_stream(spark, f"{landing}/k=data-2024-1*/*.parquet", store, f"{scratch}/another")
+    assert normalised(store.daily().collect()) == want
+    assert upsert_files(months, store, ["data-2024-12.csv", "data-2025-01.csv"]) == ["data-2024-12.csv", "data-2025-01.csv"]
+    assert normalised(store.daily().collect()) == want
+    run_stream(spark, f"{landing}/k=data-2024-12*/*.parquet", store, f"{scratch}/third")
+    assert normalised(store.daily().collect()) == want
 
 
 def test_file_in_two_batches_keeps_both_and_replay_changes_nothing(spark, data_dir, scratch):
     t = CounterTables(spark, f"{data_dir}/sf0.001")
     month = t.readings.where("source_file = 'data-2024-06.csv'")
     first_half = F.pmod(F.hash("site_id", "direction", "from"), F.lit(2)) == 0
+    parts = month.withColumn("file_path", F.when(first_half, F.lit("first.parquet")).otherwise(F.lit("second.parquet")))
     store = DailyStore(spark, f"{scratch}/store", t.sites, t.directions)
-    store.merge(month.where(first_half), 0)
-    store.merge(month.where(~F.coalesce(first_half, F.lit(False))), 1)
-    want = normalised(build_daily(month, t.sites, t.directions).collect())
-    assert normalised(store.daily().collect()) == want
-    store.merge(month.where(first_half), 0)
+    for path in ("first.parquet", "second.parquet", "first.parquet"):
+        store.merge(parts.where(F.col("file_path") == path))
+        if path == "second.parquet":
+            want = normalised(build_daily(month, t.sites, t.directions).collect())
+            assert normalised(store.daily().collect()) == want
     assert normalised(store.daily().collect()) == want
