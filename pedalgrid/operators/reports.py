@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pedalgrid.config import MEASURES
 from pedalgrid.functions.calendar import with_calendar
 from pedalgrid.functions.numeric import lenient_double, rain_bin_label, rain_bin_order, RAIN_BINS
+from pedalgrid.operators.ranking import numbered
+from pedalgrid.session import cut_lineage
 
 REPORT_COLUMNS = [
     "site_id", "direction", "date", "amount", "name_site", "district", "council",
@@ -190,10 +192,11 @@ def weather_correlations(rows: DataFrame, measures: list[str] | None = None) ->
 
 
 def _rain_days(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Total and mean rain per day, with the day's rain class, which is null if the rain is missing."""
     per_date = rows.groupBy(*by, "date").agg(
         F.sum("amount").alias("amount"), F.avg("precip_quantity").alias("rain")
     )
-    return per_date.where(F.col("rain").isNotNull()).withColumn("bin_order", rain_bin_order(F.col("rain")))
+    return per_date.withColumn("bin_order", rain_bin_order(F.col("rain")))
 
 
 def _bin_stats(days: DataFrame, by: list[str]) -> DataFrame:
@@ -226,9 +229,10 @@ def rain_bin_summary(rows: DataFrame) -> DataFrame:
 
 def rain_bins_per_district(rows: DataFrame) -> DataFrame:
     """The rain-class summary of every non-null district in one pass."""
-    rows = rows.where(F.col("district").isNotNull())
-    stats = _bin_stats(_rain_days(rows, ["district"]), ["district"])
-    bins = _all_bins(rows.select("district").distinct())
+    # One row per district and day, so stored and read twice instead of the rows behind it.
+    days = cut_lineage(_rain_days(rows.where(F.col("district").isNotNull()), ["district"]))
+    stats = _bin_stats(days, ["district"])
+    bins = _all_bins(days.select("district").distinct())
     out = bins.join(stats, ["district", "bin_order"], "left")
     return out.select(
         "district",
@@ -260,8 +264,11 @@ def filter_options(rows: DataFrame, district: str | None = None, council: str |
         .unionByName(level("council", "council", by_district))
         .unionByName(level("station", "name_site", by_district & by_council))
     )
-    pos = F.row_number().over(Window.partitionBy("level").orderBy("value"))
-    return opts.withColumn("position", pos.cast("int"))
+    # A level can hold as many stations as there are, so it is sorted in ranges.
+    ranked = numbered(opts, ["level", "value"])
+    starts = ranked.groupBy("level").agg(F.min("row_number").alias("start"))
+    position = (F.col("row_number") - F.col("start") + 1).cast("int")
+    return ranked.join(F.broadcast(starts), "level").select("level", "value", position.alias("position"))
 
 
 def date_bounds(rows: DataFrame) -> DataFrame:

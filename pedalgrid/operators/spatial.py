@@ -1,16 +1,18 @@
 """Nearest climate-grid cell of each counter site, in Web-Mercator metres.
 
 A cross join of sites and cells grows with the product of both tables.
-Instead both sides are bucketed into square cells of side ``c`` and each
-site is equi-joined to the cells of its 3 x 3 neighbourhood.  Any cell centre
-outside that neighbourhood lies at least ``c`` away, so a best candidate
-closer than ``c`` is exact.  Sites without such a candidate are retried with
-``c`` doubled; once ``c`` exceeds the extent of all points the neighbourhood
-holds every cell and the answer is exact for the rest.
+Instead both sides are bucketed into squares of side ``c`` and each site is
+equi-joined to the cells of its 3 x 3 neighbourhood.  Any cell centre outside
+that neighbourhood lies at least ``c`` away, so a best candidate closer than
+``c`` is exact.  The sites left are far from the grid.  They start from the few
+large squares that hold all cells and go down to ever smaller ones, keeping
+only squares that can hold the nearest cell, so distance costs no more work.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +92,43 @@ def _best(cands: DataFrame, ties: str) -> DataFrame:
                        F.col("b.distance_m").alias("distance_m"))
 
 
+def _far_candidates(sites_xy: DataFrame, pixels_xy: DataFrame, c: float, span: float) -> DataFrame:
+    """Cells among which the nearest one of each site is, found from large squares to small ones.
+
+    A square is kept if its nearest point is no farther than the farthest point
+    of some other square, where one cell at least must be closer.  Squares are
+    taken as the bounding boxes of the cells in them.
+    """
+    pixels = pixels_xy.withColumns({"sx": F.floor(F.col("px") / c), "sy": F.floor(F.col("py") / c)})
+    box = [F.min("west").alias("west"), F.max("east").alias("east"), F.min("south").alias("south"), F.max("north").alias("north")]
+    squares = cut_lineage(
+        pixels.select("sx", "sy", F.col("px").alias("west"), F.col("px").alias("east"), F.col("py").alias("south"), F.col("py").alias("north"))
+        .groupBy("sx", "sy").agg(*box)
+    )
+    # Squares of the coarsest level are as large as the grid, so it lies in four of them at most.
+    levels = max(0, math.ceil(math.log2(max(span, c) / c)))
+    coarse = squares.select(F.shiftright("sx", levels).alias("sx"), F.shiftright("sy", levels).alias("sy")).distinct().collect()
+    start = F.array(*[F.struct(F.lit(r.sx).alias("sx"), F.lit(r.sy).alias("sy")) for r in coarse])
+    kept = sites_xy.select("site_id", "x", "y", F.inline(start))
+    for level in range(levels, -1, -1):
+        here = squares.groupBy(F.shiftright("sx", level).alias("sx"), F.shiftright("sy", level).alias("sy")).agg(*box)
+        far = F.hypot(F.greatest(F.col("x") - F.col("west"), F.col("east") - F.col("x")),
+                      F.greatest(F.col("y") - F.col("south"), F.col("north") - F.col("y")))
+        near = F.hypot(F.greatest(F.col("west") - F.col("x"), F.col("x") - F.col("east"), F.lit(0.0)),
+                       F.greatest(F.col("south") - F.col("y"), F.col("y") - F.col("north"), F.lit(0.0)))
+        least_far = F.min("far").over(Window.partitionBy("site_id"))
+        kept = kept.join(here, ["sx", "sy"]).withColumns({"near": near, "far": far}).withColumn("least_far", least_far)
+        kept = kept.where(F.col("near") * _SAFETY <= F.col("least_far")).select("site_id", "x", "y", "sx", "sy")
+        if level:
+            halves = F.array(*[F.struct((F.col("sx") * 2 + i).alias("sx"), (F.col("sy") * 2 + j).alias("sy"))
+                               for i in (0, 1) for j in (0, 1)])
+            kept = kept.select("site_id", "x", "y", F.inline(halves))
+    return kept.join(pixels, ["sx", "sy"]).select(
+        "site_id", "x", "y", "pixel_id",
+        planar_distance(F.col("x"), F.col("y"), F.col("px"), F.col("py")).alias("distance_m"),
+    )
+
+
 def nearest_pixel(
     sites: DataFrame,
     pixels: DataFrame,
@@ -103,38 +142,16 @@ def nearest_pixel(
     """
     if ties not in ("first", "all"):
         raise ValueError("ties must be 'first' or 'all'")
-    sites_xy = located_sites(sites)
-    pixels_xy = projected_pixels(pixels)
-    ext = (
-        sites_xy.select(F.col("x").alias("a"), F.col("y").alias("b"))
-        .unionByName(pixels_xy.select(F.col("px").alias("a"), F.col("py").alias("b")))
-        .agg(F.max("a") - F.min("a"), F.max("b") - F.min("b"), F.count("*"))
-        .first()
-    )
-    empty = sites_xy.select(
-        "site_id", F.lit(None).cast("long").alias("pixel_id"), "x", "y",
-        F.lit(None).cast("double").alias("distance_m"),
-    ).limit(0)
-    if ext[2] == 0 or pixels_xy.isEmpty():
-        return empty
-    span = max(ext[0] or 0.0, ext[1] or 0.0)
-    pending, c, parts = sites_xy, float(cell_m), []
-    while True:
-        final = c > span * 1.0001 + 1.0
-        best = _best(_candidates(pending, pixels_xy, c), ties)
-        accepted = best if final else best.where(F.col("distance_m") < F.lit(_SAFETY * c))
-        accepted = cut_lineage(accepted)
-        parts.append(accepted)
-        if final:
-            break
-        pending = cut_lineage(pending.join(accepted.select("site_id"), "site_id", "left_anti"))
-        if pending.isEmpty():
-            break
-        c *= 2.0
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sites_xy, pixels_xy, c = located_sites(sites), projected_pixels(pixels), float(cell_m)
+    near = _best(_candidates(sites_xy, pixels_xy, c), ties).where(F.col("distance_m") < _SAFETY * c)
+    near = cut_lineage(near)
+    far = cut_lineage(sites_xy.join(near, "site_id", "left_anti"))
+    if far.isEmpty():
+        return near
+    span = pixels_xy.agg(F.greatest(F.max("px") - F.min("px"), F.max("py") - F.min("py"))).first()[0]
+    if span is None:  # there are no cells
+        return near
+    return near.unionByName(_best(_far_candidates(far, pixels_xy, c, span), ties).select(*near.columns))
 
 
 def site_cell_map(sites: DataFrame, pixels: DataFrame, ties: str = "first") -> DataFrame:

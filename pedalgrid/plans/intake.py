@@ -14,6 +14,7 @@ from pedalgrid.operators.daily import enrich_readings
 from pedalgrid.operators.quality import gold_quality, reading_quality
 from pedalgrid.operators.stats import approx_describe, describe
 from pedalgrid.plans.gold import GOLD_CTES, gold_query
+from pedalgrid.session import cut_lineage
 from pedalgrid.sources import counters
 from pedalgrid.sources.published import outputs_folder, publish
 from pedalgrid.sources.tables import CounterTables
@@ -86,7 +87,7 @@ def reading_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_quality_summary(spark: SparkSession, root: str, min_rows: int = 500) -> DataFrame:
     t = CounterTables(spark, root)
-    gold = gold_query(spark, root)
+    gold = cut_lineage(gold_query(spark, root))  # both counts read it
     n_eligible = eligible_districts(cleanse(gold), min_rows).count()
     return gold_quality(gold, climate_in_range(t.climate), n_eligible)
 

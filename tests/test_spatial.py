@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.geo import mercator_x, mercator_y
+from pedalgrid.operators import spatial
 from pedalgrid.operators.spatial import nearest_pixel
 from pedalgrid.sources import schemas
 
@@ -48,7 +49,7 @@ def test_shared_centre_ties(spark):
 def test_matches_brute_force_on_scattered_points(spark):
     rng = np.random.default_rng(7)
     sites = {i: (float(rng.uniform(2, 6)), float(rng.uniform(49.5, 51.5))) for i in range(60)}
-    # pixels in two far-apart clusters, so many sites need several doublings
+    # pixels in two far-apart clusters, so many sites are far from any
     pix = {100 + i: (float(rng.uniform(2, 2.5)), float(rng.uniform(49.5, 50))) for i in range(25)}
     pix.update({200 + i: (float(rng.uniform(5.5, 6)), float(rng.uniform(51, 51.5))) for i in range(25)})
     got = {r.site_id: (r.pixel_id, r.distance_m)
@@ -62,3 +63,14 @@ def test_matches_brute_force_on_scattered_points(spark):
         best = min((math.hypot(sx - px, sy - py), pid) for pid, (px, py) in
                    ((pid, proj(*p)) for pid, p in pix.items()))
         assert got[s][0] == best[1] and got[s][1] == pytest.approx(best[0])
+
+
+def test_far_site_is_compared_with_few_cells(spark):
+    sites = sites_df(spark, {1: (0.0, 0.0), 2: (4.0, 89.0), 3: (-170.0, 50.5)})
+    grid = pixels_df(spark, {100 * i + j: (2 + i * 0.07, 49.5 + j * 0.045) for i in range(60) for j in range(45)})
+    found = spatial._far_candidates(spatial.located_sites(sites), spatial.projected_pixels(grid), 5000.0, 5e5)
+    compared = {r.site_id: r["count"] for r in found.groupBy("site_id").count().collect()}
+    # A site straight north or west of the grid is compared with cells along that edge, one at a corner with fewer.
+    assert compared[1] < 30 and max(compared[2], compared[3]) < 2700 / 10
+    assert {r.site_id: r.pixel_id for r in nearest_pixel(sites, grid).collect()}[1] == 0
+    assert nearest_pixel(sites, grid.limit(0)).collect() == []
