@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -29,11 +30,13 @@ AROUND_WORDS = frozenset(
 # Words that say nothing about the content when they stand beside those.
 LAYOUT_WORDS = frozenset("area bar block box btn button container content form inner items link links list main outer panel post posts section site slot top bottom left right wrap wrapper".split())
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Elements in which a link is part of the text; elsewhere it may be one of a menu.
+PROSE = HEADINGS | {"p", "blockquote", "figcaption"}
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(UNREAD)})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(UNREAD)})\b[^<>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*>",
     re.S | re.I,
 )
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -53,7 +56,7 @@ def _is_around(tag: str, attributes: str) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The text blocks of a page: text, characters outside links, whether in an article.
+    """The text blocks of a page: text, characters outside links of menus, whether in an article.
 
     A block ends where a block element begins or ends.  Content of elements
     that stand around the main text is left out; one that is never closed
@@ -62,6 +65,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     open_tags: list[str] = []
+    opened: Counter[str] = Counter()
     plain = links = articles = 0
     skip_from = None  # depth of the element that is being left out
 
@@ -76,7 +80,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal plain
         if text and skip_from is None:
             parts.append(text)
-            plain += 0 if links else len(text.strip())
+            plain += len(text.strip()) if not links or any(opened[tag] for tag in PROSE) else 0
 
     at = 0
     for found in _MARKUP.finditer(html):
@@ -93,13 +97,15 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             continue
         if not found[2]:
             open_tags.append(tag)
+            opened[tag] += 1
             links += tag == "a"
             articles += tag in ("article", "main")
             if skip_from is None and _is_around(tag, found[4]):
                 skip_from = len(open_tags)
-        elif tag in open_tags:
+        elif opened[tag]:
             while True:
                 closed = open_tags.pop()
+                opened[closed] -= 1
                 links -= closed == "a"
                 articles -= closed in ("article", "main")
                 if closed == tag:
@@ -114,19 +120,21 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None) -> str:
     """The text between the points where text surges and dives, blocks joined by an empty line.
 
-    Text outside links is summed over windows of ``WINDOW_LINES`` lines.  Text
-    begins at a line whose window reaches ``SURGE_CHARS`` and ends where a
-    window has less than ``DIVE_CHARS``, as in a run of links.  If the page
+    Text outside menus is summed over windows of ``WINDOW_LINES`` lines.  Text
+    begins at a line whose window reaches ``SURGE_CHARS``, or the most that any
+    window of a short page has, and ends where a window has less than
+    ``DIVE_CHARS``, as in a run of links.  If the page
     marks an article, only lines inside it count.
     """
     lines = page_lines(html or "")
     if any(inside for *_, inside in lines):
         lines = [line for line in lines if line[2]]
+    windows = [sum(n for _, n, _ in lines[i : i + WINDOW_LINES]) for i in range(len(lines))]
+    surge = min(SURGE_CHARS, max(windows, default=0))
     kept, inside = [], False
-    for i, (text, plain, _) in enumerate(lines):
-        ahead = sum(n for _, n, _ in lines[i : i + WINDOW_LINES])
+    for (text, plain, _), ahead in zip(lines, windows):
         if not inside:
-            inside = ahead >= SURGE_CHARS and plain > 0 or ahead > 0 and len(lines) <= WINDOW_LINES
+            inside = ahead >= surge and plain > 0
         elif ahead < DIVE_CHARS:
             inside = False
         if inside:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -92,7 +93,8 @@ class WordScores(dict):
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability."""
         words = find_words((text or "").lower())
-        if not words or not self.model.languages:
+        # Fractions and Roman numerals of one character are found as words, but have no letter.
+        if not self.model.languages or not any(map(str.isalpha, chain.from_iterable(words))):
             return UNKNOWN, 0.0
         if len(self) > REMEMBERED_WORDS:
             self.clear()

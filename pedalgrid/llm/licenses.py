@@ -88,8 +88,8 @@ class TemplateIndex:
                     found.append((label, held / len(words), words, needed))
         return found
 
-    def wrapped(self, text: list[bytes], line_of: list[int], words: list[bytes], needed: int) -> list[tuple[int, int, float]]:
-        """First word, number of words and containment of passages over several lines that hold a template.
+    def passages(self, text: list[bytes], words: list[bytes], needed: int) -> list[tuple[int, int, float]]:
+        """First word, number of words and containment of passages that hold a template, over one or more lines.
 
         A passage is at most as long as the template, with room for the share
         of other words that may be missing from it.
@@ -106,7 +106,7 @@ class TemplateIndex:
                 held += Counter()
                 first += 1
             start = places[first]
-            if len(held) < needed or line_of[start] == line_of[last]:
+            if len(held) < needed:
                 continue
             passage = (start, last - start + 1, len(held) / len(words))
             if not found or start >= found[-1][0] + found[-1][1]:
@@ -137,9 +137,8 @@ def scan_licenses(
 
     ``places`` lists label and first word (from 0) of every phrase;
     ``notices`` lists label, first word, number of words and containment of
-    every line, and of every passage over several lines about as long as the
-    template, that holds at least the share ``least`` of a template's
-    distinct words.  Word frequencies are counted over all documents.  Only
+    every line, and of every other passage, that is about as long as the
+    template and holds at least the share ``least`` of its distinct words.  Word frequencies are counted over all documents.  Only
     ``doc_id`` and ``text`` are read; a null or blank text has empty lists;
     null ids and repeated rows are scanned like any other.
     """
@@ -159,12 +158,13 @@ def scan_licenses(
             for number, line in enumerate(text.split("\n")):
                 block = words_of(line)
                 for label, share, template, _ in index.matches(set(block)):
-                    notices.append((label, start, len(block), share))
-                    whole.add((number, tuple(template)))
+                    if len(block) <= index.longest[tuple(template)]:
+                        notices.append((label, start, len(block), share))
+                        whole.add((number, tuple(template)))
                 start += len(block)
                 line_of += [number] * len(block)
             for label, _, template, needed in possible:
-                for first, length, share in index.wrapped(words, line_of, template, needed):
+                for first, length, share in index.passages(words, template, needed):
                     lines = range(line_of[first], line_of[first + length - 1] + 1)
                     if not any((number, tuple(template)) in whole for number in lines):
                         notices.append((label, first, length, share))

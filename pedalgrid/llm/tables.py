@@ -1,22 +1,13 @@
-"""Reading the text tables and storing intermediate results in the shared folder."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalgrid.session import work_folder
+from pedalgrid.session import stored
+
+__all__ = ["read_table", "stored"]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    It cuts lineage, so a lost executor never repeats the work behind it, and
-    later passes read only the columns they need.
-    """
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows: odd input, plain recomputation, exact round trips."""
 
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -159,6 +160,34 @@ def test_main_text_leaves_out_what_stands_around():
     assert [html_text.main_text(h) for h in (None, "", "<p>", "<script>x")] == [""] * 4
 
 
+def test_main_text_keeps_linked_headings_linked_paragraphs_and_short_pages():
+    page = "<nav><a>Menu</a></nav><article><h1><a href=x>Title</a></h1><p>First paragraph of the text.</p><p><a>Read on</a></p></article>"
+    assert html_text.main_text(page) == "Title\n\nFirst paragraph of the text.\n\nRead on"
+    assert html_text.main_text("".join(f"<p>{w}</p>" for w in "abcde")) == "a\n\nb\n\nc\n\nd\n\ne"
+    assert html_text.main_text("<div><a>Home</a></div><div><a>News</a></div>") == ""
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<b>", "<p><i>x</u>", "<!", "<script ", "</", "<p>x"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    start = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
+def test_numbers_that_are_no_digits_are_no_letters(spark):
+    model = language.LanguageModel(["en"], [("en", 0, "the", 5)])
+    rows = language.identify_languages(table(spark, ["½", "² Ⅷ", "the ½"]), model).collect()
+    assert [r.lang_pred for r in sorted(rows)] == ["und", "und", "en"]
+
+
+def test_license_words_scattered_over_a_line_are_no_notice(spark):
+    prose = "all of the people who had rights to the copyright of this song have since been reserved about its use"
+    notice = "copyright 2020 somebody all rights reserved " + "and other words follow here " * 9
+    rows = sorted(licenses.scan_licenses(table(spark, [prose, notice, "x " * 30 + "released under the MIT license today"])).collect())
+    assert rows[0].notices == [] and "reserved" in [p.label for p in rows[1].places]
+    assert [(n.label, n.start, n.length) for n in rows[2].notices] == [("mit", 30, 5)]
+
+
 def test_contamination_equals_plain_search(spark):
     rng = random.Random(6)
     items = [sentences(rng, n) for n in (12, 20, 33, 33, 50)] + [None, "", "two words"]
