@@ -59,5 +59,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     later passes read only the columns they need.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
