@@ -57,7 +57,7 @@ def count_history(t: CounterTables, last_month: str | None = None) -> DataFrame:
 def enrich_count_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the enriched history as one headed CSV table; returns it."""
     path = f"{out_dir or outputs_folder(spark, root)}/count_history"
-    return publish(count_history(CounterTables(spark, root)), path, "csv")
+    return publish(count_history(CounterTables(spark, root)), path, "csv", packed=True)
 
 
 def read_climate(spark: SparkSession, root: str, start="2024-01-01", end="2025-12-31") -> DataFrame:

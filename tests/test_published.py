@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,3 +38,14 @@ def test_headed_text_tables_keep_types_blanks_and_partitions(spark, scratch):
     back = publish(rows, f"{scratch}/t", "csv", ["part"])
     assert back.schema.simpleString() == rows.schema.simpleString()
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_packed_text_tables_hold_the_same_rows_on_less_disk(spark, scratch):
+    rows = spark.range(20_000).select("id", F.lit(" Brug, noord ").alias("place"), (F.col("id") % 2).alias("part"))
+    sizes = {}
+    for packed in (False, True):
+        path = f"{scratch}/{packed}"
+        back = publish(rows, path, "csv", ["part"], packed=packed)
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+        sizes[packed] = sum(f.stat().st_size for f in Path(path).rglob("part-*") if f.is_file())
+    assert sizes[True] < sizes[False] / 4
