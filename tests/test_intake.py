@@ -124,3 +124,8 @@ def test_site_weather_files_with_reordered_headers_align_by_name(spark, scratch)
         f.write(f"time,relative_humidity_2m,temperature_2m,{rest}\n2024-01-01T00:00,81,6.5,0,1\n")
     rows = all_site_weather(read_site_weather_csv(spark, f"{scratch}/w")).orderBy("site_id").collect()
     assert [(r.site_id, r.temperature_2m, r.relative_humidity_2m) for r in rows] == [(1, 5.5, 80.0), (2, 6.5, 81.0)]
+
+
+def test_consolidated_readings_are_stored_packed(spark, data_dir, scratch):
+    stored = I.consolidate_counts(spark, f"{data_dir}/sf0.001", out_dir=scratch)
+    assert stored.inputFiles() and all(name.endswith(".csv.gz") for name in stored.inputFiles())
