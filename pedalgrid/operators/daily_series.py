@@ -15,11 +15,12 @@ COUNTER = ["site_id", "direction"]
 
 def complete_days(readings: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """Daily totals of each site and direction on days with an amount in at least ``min_hours`` clock hours."""
-    rows = readings_in_range(readings)
-    hours = rows.groupBy(*COUNTER, F.to_date("from").alias("date"), F.hour("from").alias("hour")).agg(
-        F.sum(nan_to_null(F.col("amount"))).alias("amount")
+    amount = nan_to_null(F.col("amount"))
+    # One bit per clock hour, so that a task keeps a row for each day and not for each hour.
+    hour = F.when(amount.isNotNull(), F.call_function("shiftleft", F.lit(1), F.hour("from")))
+    days = readings_in_range(readings).groupBy(*COUNTER, F.to_date("from").alias("date")).agg(
+        F.sum(amount).alias("amount"), F.bit_count(F.bit_or(hour)).alias("hours")
     )
-    days = hours.groupBy(*COUNTER, "date").agg(F.sum("amount").alias("amount"), F.count("amount").alias("hours"))
     return days.where(F.col("hours") >= min_hours).drop("hours")
 
 
