@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +20,9 @@ TRAINING_TEXTS = 2_000
 MODEL_WORDS = 20_000
 MODEL_GRAMS = 5_000
 LONGEST_GRAM = 4
-# Words a worker remembers the scores of, besides those of the text at hand.
-REMEMBERED_WORDS = 400_000
+# Words a worker remembers the scores of, besides those of the text at hand.  Most words of a
+# corpus are rare, so more would take memory in every worker and save less and less work.
+REMEMBERED_WORDS = 150_000
 
 find_words = re.compile(r"[^\W\d_]+").findall
 
@@ -140,11 +140,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = WordScores(shared.value)
         for texts in batches:
-            yield pd.DataFrame([scores.predict(t) for t in texts], columns=["lang_pred", "score"])
+            # One text at a time becomes a Python string.
+            found = [scores.predict(text.as_py()) for text in texts]
+            columns = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*others, predict("text").alias("p")).select(*others, "p.lang_pred", "p.score")

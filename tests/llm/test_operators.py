@@ -254,3 +254,13 @@ def test_pipeline_keeps_documents_without_id_and_one_of_repeated_rows(spark, tmp
     assert sorted(r.doc_id or 0 for r in packed) == [0, 0, 0, 0, 5, 6]
     path = tokenizer_path("byte_bpe_50k.json")
     assert sorted(r.doc_tokens for r in packed) == sorted(len(encode_bytes(path, t)) + 1 for t in texts)
+
+
+def test_workers_remember_few_of_many_different_words():
+    scores = language.WordScores(language.LanguageModel(["de", "en"], [("de", 0, "der", 5), ("en", 0, "the", 5)]))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for start in range(0, 300_000, 10_000):
+        # Made-up words, each of which stands in one text only.
+        text = " ".join(f"{i:06}".translate(letters) for i in range(start, start + 10_000))
+        assert scores.predict(f"the {text}")[0] == "en"
+    assert len(scores) < 200_000
